@@ -9,7 +9,7 @@ expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
@@ -75,98 +75,97 @@ def format_utc_millis(ts) -> Column:
 
 
 # ISO-8601 grammar accepted for client and server clocks (after every "Z" is
-# read as "+00:00"). Groups: 1-3 calendar date extended, 4-6 calendar date
-# basic, 7-9 week date extended, 10-12 week date basic, 13 the time part,
-# 14 the offset part.
-_DATE = (
-    r"(?:(\d{4})-(\d{2})-(\d{2})"
-    r"|(\d{4})(\d{2})(\d{2})"
-    r"|(\d{4})-W(\d{2})(?:-(\d))?"
-    r"|(\d{4})W(\d{2})(\d)?)"
+# read as "+00:00"): a calendar or week date, then optionally any one
+# separator, a time and an offset, each time part either all with colons or
+# all without.
+_DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{8}|\d{4}-W\d{2}(?:-\d)?|\d{4}W\d{2}\d?)"
+_HMS = r"(?:\d{2}(?::\d{2}(?::\d{2}(?:[.,]\d+)?)?)?|\d{2}(?:\d{2}(?:\d{2}(?:[.,]\d+)?)?)?)"
+_STRICT = "^" + _DATE + r"(?:[\s\S]" + _HMS + r"(?:[+-]" + _HMS + r")?)?$"
+
+# The same text split into fields (applied only to text matching _STRICT):
+# 1 year, 2 month, 3 day (calendar dates), 4 week, 5 weekday (week dates),
+# 6-9 hour, minute, second, fraction, 10 offset sign, 11-14 offset fields.
+_HMS_FIELDS = r"(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
+_FIELDS = (
+    r"^(\d{4})-?(?:(\d{2})-?(\d{2})|W(\d{2})-?(\d)?)"
+    r"(?:[\s\S]" + _HMS_FIELDS + r"(?:([+-])" + _HMS_FIELDS + r")?)?$"
 )
-_HMS = r"\d{2}(?::\d{2}(?::\d{2}(?:[.,]\d+)?)?)?|\d{2}(?:\d{2}(?:\d{2}(?:[.,]\d+)?)?)?"
-_ISO_PATTERN = "^" + _DATE + r"(?:[\s\S](" + _HMS + r")([+-](?:" + _HMS + r"))?)?$"
+_FIELD_COUNT = 14
 
-# Time part split into fields: hh, mm, ss, fraction digits.
-_TIME_FIELDS = r"^(\d{2}):?(\d{2})?:?(\d{2})?(?:[.,](\d+))?$"
 
+def _micros_of_fraction(frac: Column) -> Column:
+    """Fraction digits as microseconds; digits beyond six are dropped."""
+    return F.when((frac == "") | frac.isNull(), F.lit(0)).otherwise(
+        F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int"))
 
-def _fields(text: Column, pattern: str, count: int) -> Column:
-    """Array of a full-match regex's ``count`` groups (empty text when a group is unset).
 
-    One regex evaluation per row: the match is rewritten as the groups joined
-    by ``|`` and split once, instead of one ``regexp_extract`` per group.
+def _assemble(parts: Column) -> Column:
+    """UTC timestamp from the field array made by :func:`with_iso_timestamp`."""
+
+    def text(i: int) -> Column:
+        return F.get(parts, i - 1)
+
+    def num(i: int, default=None) -> Column:
+        v = text(i)
+        parsed = F.when(v != "", v.try_cast("int"))
+        return parsed if default is None else F.coalesce(parsed, F.lit(default))
+
+    year, month, day = num(1), num(2), num(3)
+    week, week_day = num(4), num(5, 1)
+    # ISO week 1 starts on the Monday of the week holding 4 January.
+    jan4 = F.make_date(F.coalesce(year, F.lit(2000)), F.lit(1), F.lit(4))
+    week_date = F.date_add(F.date_sub(jan4, F.weekday(jan4)), (week - 1) * 7 + (week_day - 1))
+    week_ok = week.between(1, 53) & week_day.between(1, 7) & (F.weekofyear(week_date) == week)
+    midnight = (
+        F.when(month.isNotNull(),
+               F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
+        .when(week_ok,
+              F.try_make_timestamp(F.year(week_date), F.month(week_date), F.dayofmonth(week_date),
+                                   F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
+    )
+    hh, mi, ss = num(6, 0), num(7, 0), num(8, 0)
+    oh, om, osec = num(11, 0), num(12, 0), num(13, 0)
+    sign = F.when(text(10) == "-", F.lit(-1)).otherwise(F.lit(1))
+    ok = (
+        (year >= 1) & midnight.isNotNull()
+        & (hh <= 23) & (mi <= 59) & (ss <= 59) & (oh <= 23) & (om <= 59) & (osec <= 59)
+    )
+    local = (
+        F.unix_micros(midnight) + hh.cast("bigint") * MICROS_PER_HOUR + mi.cast("bigint") * MICROS_PER_MINUTE
+        + ss.cast("bigint") * MICROS_PER_SECOND + _micros_of_fraction(text(9)).cast("bigint")
+    )
+    offset = sign * (
+        oh.cast("bigint") * MICROS_PER_HOUR + om.cast("bigint") * MICROS_PER_MINUTE
+        + osec.cast("bigint") * MICROS_PER_SECOND + _micros_of_fraction(text(14)).cast("bigint")
+    )
+    return F.when(ok, F.timestamp_micros(local - offset))
+
+
+def iso_fields(text) -> Column:
+    """Array of the ISO-8601 fields of ``text``; NULL when the text is not valid ISO-8601.
+
+    One regex evaluation per row: the match is rewritten as its groups joined
+    by ``|`` and split once.
     """
-    template = "|".join(f"${i}" for i in range(1, count + 1))
-    return F.split(F.regexp_replace(text, pattern, template), r"\|")
+    s = F.regexp_replace(_col(text), "Z", "+00:00")
+    template = "|".join(f"${i}" for i in range(1, _FIELD_COUNT + 1))
+    return F.when(s.rlike(_STRICT), F.split(F.regexp_replace(s, _FIELDS, template), r"\|"))
 
 
-def parse_iso_timestamp(text) -> Column:
-    """Parse ISO-8601 text into a UTC timestamp; NULL when invalid.
+def with_iso_timestamp(df: DataFrame, text, out: str) -> DataFrame:
+    """Add ``out``: ISO-8601 ``text`` read as a UTC timestamp, NULL when invalid.
 
     Accepted: a calendar date (``YYYY-MM-DD`` or ``YYYYMMDD``) or an ISO week
     date (``YYYY-Www[-D]`` or ``YYYYWww[D]``), optionally followed by any one
     separator character and a time (``hh``, ``hh:mm``, ``hh:mm:ss``, ``hhmm``,
     ``hhmmss``, seconds with an optional ``.``/``,`` fraction of which digits
     beyond six are dropped), optionally followed by an offset in the same
-    shapes after ``+`` or ``-``. ``Z`` stands for ``+00:00``. No offset means
-    UTC. Dates and times must exist.
-    """
-    s = F.regexp_replace(_col(text), "Z", "+00:00")
-    ok = s.rlike(_ISO_PATTERN)
-    parts = _fields(F.when(ok, s), _ISO_PATTERN, 14)
+    shapes after ``+`` or ``-``. ``Z`` stands for ``+00:00``; no offset means
+    UTC. Dates and times must exist (no 30 February, no 24:00).
 
-    def num(i: int) -> Column:
-        v = F.get(parts, i - 1)
-        return F.when(v != "", v.try_cast("int"))
-
-    cal_year = F.coalesce(num(1), num(4))
-    cal_month = F.coalesce(num(2), num(5))
-    cal_day = F.coalesce(num(3), num(6))
-    week_year = F.coalesce(num(7), num(10))
-    week = F.coalesce(num(8), num(11))
-    week_day = F.coalesce(num(9), num(12), F.lit(1))
-
-    # ISO week 1 starts on the Monday of the week holding 4 January.
-    jan4 = F.make_date(F.coalesce(week_year, F.lit(2000)), F.lit(1), F.lit(4))
-    week_date = F.date_add(F.date_sub(jan4, F.weekday(jan4)), (week - 1) * 7 + (week_day - 1))
-    week_ok = (
-        week.between(1, 53) & week_day.between(1, 7)
-        & (F.weekofyear(week_date) == week) & (week_year >= 1)
-    )
-
-    def clock(t: Column):
-        f = _fields(t, _TIME_FIELDS, 4)
-
-        def part(i: int) -> Column:
-            v = F.get(f, i)
-            return F.when(v != "", v.try_cast("int")).otherwise(F.lit(0))
-
-        frac = F.coalesce(F.get(f, 3), F.lit(""))
-        micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int"))
-        ok_ = (part(0) <= 23) & (part(1) <= 59) & (part(2) <= 59)
-        total = (
-            part(0).cast("bigint") * MICROS_PER_HOUR + part(1).cast("bigint") * MICROS_PER_MINUTE
-            + part(2).cast("bigint") * MICROS_PER_SECOND + micros.cast("bigint")
-        )
-        return ok_, total
-
-    time_text = F.coalesce(F.get(parts, 12), F.lit(""))
-    offset_text = F.coalesce(F.get(parts, 13), F.lit(""))
-    time_ok, time_micros = clock(time_text)
-    off_ok, off_micros = clock(F.substring(offset_text, 2, 64))
-    off_sign = F.when(F.substring(offset_text, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-
-    midnight = F.when(
-        cal_year >= 1,
-        F.try_make_timestamp(cal_year, cal_month, cal_day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
-    ).when(
-        cal_year.isNull() & week_ok,
-        F.try_make_timestamp(
-            F.year(week_date), F.month(week_date), F.dayofmonth(week_date),
-            F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")),
-    )
-    valid = ok & time_ok & ((offset_text == "") | off_ok) & midnight.isNotNull()
-    local = F.unix_micros(midnight) + F.when(time_text == "", F.lit(0)).otherwise(time_micros)
-    offset = F.when(offset_text == "", F.lit(0)).otherwise(off_sign * off_micros)
-    return F.when(valid, F.timestamp_micros(local - offset))
+    The fields are materialised in their own projection first, so the
+    arithmetic that follows reads a column instead of repeating the regex.
+    """
+    tmp = f"_{out}_fields"
+    staged = df.withColumn(tmp, iso_fields(text))
+    return staged.withColumn(out, _assemble(F.col(tmp))).drop(tmp)

@@ -338,7 +338,9 @@ def active_users_rolling(events: DataFrame) -> DataFrame:
         .withColumn("as_of", F.date_add("day", F.col("offset")))
         .where(F.col("as_of") <= F.lit(last_day))
     )
-    counts = spread.groupBy("as_of").agg(
+    # one row per (user, as-of day): how recently the user was active before it
+    nearest = spread.groupBy("user_id", "as_of").agg(F.min("offset").alias("offset"))
+    counts = nearest.groupBy("as_of").agg(
         F.count_if(F.col("offset") == 0).alias("dau"),
         F.count_if(F.col("offset") < 7).alias("wau"),
         F.count(F.lit(1)).alias("mau"),
@@ -359,7 +361,10 @@ def event_volume_anomalies(events: DataFrame, z_threshold: float = 3.0) -> DataF
         return spark.createDataFrame([], schema)
     types = counts.select("event_type").distinct()
     grid = types.withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-    filled = grid.join(counts, ["day", "event_type"], "left").withColumn("events", F.coalesce("events", F.lit(0)))
+    g, c = grid.alias("g"), counts.alias("c")
+    filled = g.join(
+        c, (F.col("g.day") == F.col("c.day")) & F.col("g.event_type").eqNullSafe(F.col("c.event_type")), "left"
+    ).select("g.day", "g.event_type", F.coalesce("c.events", F.lit(0)).alias("events"))
     week = Window.partitionBy("event_type").orderBy("day").rowsBetween(-7, -1)
     scored = (
         filled.withColumn("_n", F.count(F.lit(1)).over(week))

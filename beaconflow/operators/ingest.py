@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonvalues import parse_json_object
-from ..functions.timestamps import format_utc_millis, parse_iso_timestamp, truncate_millis, utc_day
+from ..functions.timestamps import format_utc_millis, truncate_millis, utc_day, with_iso_timestamp
 from ..schemas import OUTCOME_STATUS
 
 TRACK = "/track"
@@ -56,7 +56,7 @@ def _id_key() -> Column:
     return F.when(F.col("route") == TRACK, F.lit("user_id")).otherwise(F.lit("prev_user_id"))
 
 
-def _api_outcome(check_clock: bool) -> Column:
+def _api_outcome(client_time: Column | None) -> Column:
     user_key_value = F.when(F.col("route") == TRACK, payload_value("user_id")).otherwise(payload_value("prev_user_id"))
     user_key_non_string = F.coalesce(F.array_contains(F.col("non_string_keys"), _id_key()), F.lit(False))
     outcome = (
@@ -68,12 +68,8 @@ def _api_outcome(check_clock: bool) -> Column:
         .when(user_key_non_string | (user_key_value == "") | (F.length(user_key_value) > MAX_KEY_LENGTH),
               F.lit("bad_key"))
     )
-    if check_clock:
-        outcome = outcome.when(
-            ~is_string_value("client_event_time")
-            | parse_iso_timestamp(payload_value("client_event_time")).isNull(),
-            F.lit("bad_timestamp"),
-        )
+    if client_time is not None:
+        outcome = outcome.when(client_time.isNull(), F.lit("bad_timestamp"))
     return outcome.when(F.col("route") == TRACK, F.lit("event")).otherwise(F.lit("identify"))
 
 
@@ -88,7 +84,7 @@ def classify_requests(parsed: DataFrame) -> DataFrame:
     Clocks are not checked here (the API accepts any client time); see
     :func:`load_outcomes` for the loader's view.
     """
-    outcome = _api_outcome(check_clock=False)
+    outcome = _api_outcome(None)
     return (
         parsed.withColumn("outcome", outcome)
         .withColumn("status", status_of(F.col("outcome")))
@@ -109,8 +105,10 @@ def load_outcomes(parsed: DataFrame) -> DataFrame:
     """
     loaded = F.col("outcome").isin("event", "identify")
     event_time = F.when(loaded, truncate_millis("received_at"))
+    clock_text = F.when(is_string_value("client_event_time"), payload_value("client_event_time"))
+    timed = with_iso_timestamp(parsed, clock_text, "_client_time")
     return (
-        parsed.withColumn("outcome", _api_outcome(check_clock=True))
+        timed.withColumn("outcome", _api_outcome(F.col("_client_time")))
         .withColumn("status", status_of(F.col("outcome")))
         .withColumn(
             "target",
@@ -121,6 +119,7 @@ def load_outcomes(parsed: DataFrame) -> DataFrame:
         )
         .withColumn("event_time", event_time)
         .withColumn("day", utc_day(F.col("event_time")))
+        .drop("_client_time")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.jsonvalues import decode_stream_record
-from ..functions.timestamps import parse_iso_timestamp, utc_day, utc_minute
+from ..functions.timestamps import utc_day, utc_minute, with_iso_timestamp
 from ..schemas import EVENT_BASE_COLUMNS, IDENTIFY_COLUMNS, PARTITION_COLUMNS, TIME_COLUMNS
 
 STRING_BASE_COLUMNS = tuple(c for c in EVENT_BASE_COLUMNS if c not in TIME_COLUMNS)
@@ -54,18 +54,19 @@ def split_by_type(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("error").isNull()).withColumn("target", target_of_type(F.col("type")))
 
 
-def _clock(key: str) -> Column:
+def _clock_text(key: str) -> Column:
+    """The clock's text, or NULL when absent or not a JSON string."""
     value = F.try_element_at(F.col("data"), F.lit(key))
     is_text = ~F.coalesce(F.array_contains(F.col("non_string_keys"), F.lit(key)), F.lit(False))
-    return F.when(is_text, parse_iso_timestamp(value))
+    return F.when(is_text, value)
 
 
 def derive_event_time(envelopes: DataFrame) -> DataFrame:
     """Parse both clocks; ``event_time`` is the server clock, whatever the client sent."""
+    timed = with_iso_timestamp(envelopes, _clock_text("server_event_time"), "server_event_time")
+    timed = with_iso_timestamp(timed, _clock_text("client_event_time"), "client_event_time")
     return (
-        envelopes.withColumn("server_event_time", _clock("server_event_time"))
-        .withColumn("client_event_time", _clock("client_event_time"))
-        .withColumn("event_time", F.col("server_event_time"))
+        timed.withColumn("event_time", F.col("server_event_time"))
         .withColumn("valid", F.col("server_event_time").isNotNull() & F.col("client_event_time").isNotNull())
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import web
-from ..functions.timestamps import parse_iso_timestamp, seconds_between, utc_day, utc_minute
+from ..functions.timestamps import seconds_between, utc_day, utc_minute, with_iso_timestamp
 from ..operators import analytics, capture, identity, ingest, load
 from ..session import checkpoint_dir, prepare_writes
 from ..sources.tables import read_stream, read_table
@@ -93,9 +93,8 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client clock text of each parsed body read as a UTC instant (NULL when invalid)."""
     parsed = _parsed_requests(spark, data_dir).where(
         F.col("is_object") & ingest.is_string_value("client_event_time"))
-    raw = ingest.payload_value("client_event_time")
-    return parsed.select("request_id", raw.alias("raw"), parse_iso_timestamp(raw).alias("parsed")) \
-        .withColumn("valid", F.col("parsed").isNotNull())
+    raw = parsed.select("request_id", ingest.payload_value("client_event_time").alias("raw"))
+    return with_iso_timestamp(raw, F.col("raw"), "parsed").withColumn("valid", F.col("parsed").isNotNull())
 
 
 def _load_outcomes(spark, data_dir) -> DataFrame:
