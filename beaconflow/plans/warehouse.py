@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -249,3 +250,65 @@ def scan_time_range(events: DataFrame, start, end) -> DataFrame:
         & (F.col("event_time") >= start_ts) & (F.col("event_time") < end_ts)
     )
     return events_view(rows)
+
+
+def _partition_values(spark: SparkSession, wh: Warehouse, name: str) -> list[tuple]:
+    """``(day, batch_id)`` of every partition, from the catalog (metadata only)."""
+    out = []
+    for row in spark.sql(f"SHOW PARTITIONS {wh.table(name)}").collect():
+        spec = dict(part.split("=", 1) for part in row[0].split("/"))
+        out.append((spec["day"], int(spec["batch_id"])))
+    return out
+
+
+def compact_days(spark: SparkSession, wh: Warehouse, run_id: str, cutoff=None, name: str = "events",
+                 target_rows_per_file: int = 5_000_000) -> DataFrame:
+    """Rewrite the closed days (``day < cutoff``) of a table into fewer, time-sorted files.
+
+    Closed partitions are written to a new folder (``<table>_compacted/<run_id>``),
+    range-partitioned on ``(day, batch_id, event_time)`` so that a busy day is
+    spread over several tasks, then each partition is repointed to its new
+    folder with ``ALTER TABLE ... PARTITION ... SET LOCATION``: a reader sees a
+    partition either before or after the swap, never missing or doubled.
+    Rows are unchanged, duplicates included; the previous files are left in
+    place for the retention policy to remove.
+
+    Returns one row per day: ``day, rows, rewritten``.
+    """
+    table = spark.table(wh.table(name))
+    if cutoff is None:
+        cutoff = table.agg(F.max("day")).first()[0]
+    if cutoff is None:
+        return spark.createDataFrame([], "day date, rows bigint, rewritten boolean")
+    closed = table.where(F.col("day") < F.lit(cutoff))
+    n_rows = closed.count()
+    if n_rows:
+        target = posixpath.join(wh.root, f"{name}_compacted", run_id)
+        files = max(1, -(-n_rows // target_rows_per_file))
+        cols = [F.col("day"), F.col("batch_id"), F.col("event_time")]
+        (closed.repartitionByRange(files, *cols).sortWithinPartitions(*cols)
+         .write.mode("overwrite").partitionBy("day", "batch_id").parquet(target))
+        statements = [
+            f"ALTER TABLE {wh.table(name)} PARTITION (day = DATE'{day}', batch_id = {batch}) "
+            f"SET LOCATION '{posixpath.join(target, f'day={day}', f'batch_id={batch}')}'"
+            for day, batch in _partition_values(spark, wh, name) if day < str(cutoff)
+        ]
+        # each swap is an independent catalog update; run a few at a time
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(spark.sql, statements))
+        spark.catalog.refreshTable(f"{wh.database}.{name}")
+    after = spark.table(wh.table(name))
+    return after.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "rewritten", F.col("day") < F.lit(cutoff))
+
+
+def load_table_rows(rows: DataFrame, wh: Warehouse, name: str = "events") -> None:
+    """Append rows that already carry ``day`` and ``batch_id`` to a warehouse table."""
+    spark = rows.sparkSession
+    target = spark.table(wh.table(name))
+    cols = []
+    for f in target.schema.fields:
+        cols.append(F.col(quote(f.name)).cast(f.dataType) if f.name in rows.columns
+                    else F.lit(None).cast(f.dataType).alias(f.name))
+    rows.select(*cols).repartition("day", "batch_id").write.insertInto(wh.table(name), overwrite=True)
+    spark.catalog.refreshTable(f"{wh.database}.{name}")
