@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import web
 from ..functions.timestamps import seconds_between, utc_day, utc_minute, with_iso_timestamp
-from ..operators import analytics, capture, identity, ingest, load
+from ..operators import analytics, capture, identity, ingest, load, segments
 from ..session import checkpoint_dir, prepare_writes
 from ..sources.tables import read_stream, read_table
 from ..streaming import jobs as streaming
@@ -561,6 +561,16 @@ def approx_clock_skew_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return analytics.approx_clock_skew_quantiles(_events(spark, data_dir))
 
 
+def user_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Behaviour segments of users by k-means on frequency, depth and purchases."""
+    return segments.user_segments(_events(spark, data_dir), k=k)
+
+
+def bot_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-session likelihood of automated traffic."""
+    return segments.bot_traffic_scores(_events(spark, data_dir), _requests(spark, data_dir))
+
+
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_stitching(read_table(spark, data_dir, "identifies"))
 
