@@ -99,44 +99,48 @@ def _micros_of_fraction(frac: Column) -> Column:
         F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int"))
 
 
-def _assemble(parts: Column) -> Column:
-    """UTC timestamp from the field array made by :func:`with_iso_timestamp`."""
+def _numbers(parts: Column) -> Column:
+    """The field array as integers (NULL where a field is unset)."""
+    return F.transform(parts, lambda v: F.when(v != "", v.try_cast("int")))
 
-    def text(i: int) -> Column:
-        return F.get(parts, i - 1)
 
-    def num(i: int, default=None) -> Column:
-        v = text(i)
-        parsed = F.when(v != "", v.try_cast("int"))
-        return parsed if default is None else F.coalesce(parsed, F.lit(default))
+def _midnight(nums: Column) -> Column:
+    """UTC midnight of the calendar or ISO week date in the fields; NULL if it does not exist."""
 
-    year, month, day = num(1), num(2), num(3)
-    week, week_day = num(4), num(5, 1)
+    def num(i: int) -> Column:
+        return F.get(nums, i - 1)
+
+    year, month, day, week = num(1), num(2), num(3), num(4)
+    week_day = F.coalesce(num(5), F.lit(1))
     # ISO week 1 starts on the Monday of the week holding 4 January.
     jan4 = F.make_date(F.coalesce(year, F.lit(2000)), F.lit(1), F.lit(4))
     week_date = F.date_add(F.date_sub(jan4, F.weekday(jan4)), (week - 1) * 7 + (week_day - 1))
     week_ok = week.between(1, 53) & week_day.between(1, 7) & (F.weekofyear(week_date) == week)
-    midnight = (
-        F.when(month.isNotNull(),
-               F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
-        .when(week_ok,
-              F.try_make_timestamp(F.year(week_date), F.month(week_date), F.dayofmonth(week_date),
-                                   F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
-    )
-    hh, mi, ss = num(6, 0), num(7, 0), num(8, 0)
-    oh, om, osec = num(11, 0), num(12, 0), num(13, 0)
-    sign = F.when(text(10) == "-", F.lit(-1)).otherwise(F.lit(1))
+    return F.when(year >= 1, F.when(
+        month.isNotNull(), F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    ).when(week_ok, F.try_make_timestamp(
+        F.year(week_date), F.month(week_date), F.dayofmonth(week_date), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))))
+
+
+def _assemble(parts: Column, nums: Column, midnight: Column) -> Column:
+    """UTC timestamp from the staged fields, their integer values and the date's midnight."""
+
+    def num(i: int) -> Column:
+        return F.coalesce(F.get(nums, i - 1), F.lit(0))
+
+    hh, mi, ss, oh, om, osec = num(6), num(7), num(8), num(11), num(12), num(13)
+    sign = F.when(F.get(parts, 9) == "-", F.lit(-1)).otherwise(F.lit(1))
     ok = (
-        (year >= 1) & midnight.isNotNull()
+        midnight.isNotNull()
         & (hh <= 23) & (mi <= 59) & (ss <= 59) & (oh <= 23) & (om <= 59) & (osec <= 59)
     )
     local = (
         F.unix_micros(midnight) + hh.cast("bigint") * MICROS_PER_HOUR + mi.cast("bigint") * MICROS_PER_MINUTE
-        + ss.cast("bigint") * MICROS_PER_SECOND + _micros_of_fraction(text(9)).cast("bigint")
+        + ss.cast("bigint") * MICROS_PER_SECOND + _micros_of_fraction(F.get(parts, 8)).cast("bigint")
     )
     offset = sign * (
         oh.cast("bigint") * MICROS_PER_HOUR + om.cast("bigint") * MICROS_PER_MINUTE
-        + osec.cast("bigint") * MICROS_PER_SECOND + _micros_of_fraction(text(14)).cast("bigint")
+        + osec.cast("bigint") * MICROS_PER_SECOND + _micros_of_fraction(F.get(parts, 13)).cast("bigint")
     )
     return F.when(ok, F.timestamp_micros(local - offset))
 
@@ -163,9 +167,11 @@ def with_iso_timestamp(df: DataFrame, text, out: str) -> DataFrame:
     shapes after ``+`` or ``-``. ``Z`` stands for ``+00:00``; no offset means
     UTC. Dates and times must exist (no 30 February, no 24:00).
 
-    The fields are materialised in their own projection first, so the
-    arithmetic that follows reads a column instead of repeating the regex.
+    The regex fields, their integer values and the date's midnight are
+    materialised in projections of their own, so the arithmetic that follows
+    reads columns instead of repeating the regex or the date construction.
     """
-    tmp = f"_{out}_fields"
-    staged = df.withColumn(tmp, iso_fields(text))
-    return staged.withColumn(out, _assemble(F.col(tmp))).drop(tmp)
+    parts, nums, midnight = f"_{out}_fields", f"_{out}_numbers", f"_{out}_midnight"
+    staged = df.withColumn(parts, iso_fields(text)).withColumn(nums, _numbers(F.col(parts)))
+    staged = staged.withColumn(midnight, _midnight(F.col(nums)))
+    return staged.withColumn(out, _assemble(F.col(parts), F.col(nums), F.col(midnight))).drop(parts, nums, midnight)
