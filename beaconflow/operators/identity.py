@@ -6,7 +6,8 @@ or enters a cycle. Instead of walking step by step (as many joins as the
 longest chain, or a depth cap that silently truncates), the resolution uses
 pointer doubling: round ``k`` knows where ``2**k`` steps lead, so
 ``ceil(log2(N)) + 1`` self-joins cover every chain and cycle exactly.
-Every round is checkpointed to cut lineage.
+Every round is written to the shared checkpoint folder and read back, which
+cuts both lineage and plan growth between rounds.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, materialize
 
 
 def identity_links(identifies: DataFrame) -> DataFrame:
@@ -49,10 +50,9 @@ def identity_stitching(identifies: DataFrame) -> DataFrame:
     )
     links = identity_links(identifies)
     # step(x): the next id, or x itself when the chain ends there
-    step = (
-        ids.join(links, "user_id", "left")
-        .select("user_id", F.coalesce("next_id", "user_id").alias("to"))
-        .checkpoint(eager=True)
+    step = materialize(
+        ids.join(links, "user_id", "left").select("user_id", F.coalesce("next_id", "user_id").alias("to")),
+        "identity-step",
     )
     n = step.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2))) + 1)
@@ -61,18 +61,18 @@ def identity_stitching(identifies: DataFrame) -> DataFrame:
     jump = step.select("user_id", "to", F.least("user_id", "to").alias("low"))
     jumps = [jump]
     for _ in range(rounds):
-        nxt = jump.alias("a").join(jump.alias("b"), F.col("a.to") == F.col("b.user_id")).select(
+        nxt = materialize(jump.alias("a").join(jump.alias("b"), F.col("a.to") == F.col("b.user_id")).select(
             F.col("a.user_id").alias("user_id"),
             F.col("b.to").alias("to"),
             F.least(F.col("a.low"), F.col("b.low")).alias("low"),
-        ).checkpoint(eager=True)
+        ), "identity-jump")
         jumps.append(nxt)
         jump = nxt
     # After 2^rounds >= N steps every walk sits on its final cycle (a chain end
     # is a cycle of one); the least id seen from there is the cycle's least.
     final = jump.select("user_id", F.col("to").alias("on_cycle"))
     cycle_low = jump.select(F.col("user_id").alias("on_cycle"), F.col("low").alias("canonical_id"))
-    canon = final.join(cycle_low, "on_cycle").select("user_id", "canonical_id").checkpoint(eager=True)
+    canon = materialize(final.join(cycle_low, "on_cycle").select("user_id", "canonical_id"), "identity-canon")
 
     # hops by binary lifting: first[k](x) = least i < 2^k with step^i(x) = canonical(x)
     first = canon.select("user_id", "canonical_id",
@@ -81,11 +81,11 @@ def identity_stitching(identifies: DataFrame) -> DataFrame:
         half = 1 << (k - 1)
         moved = jumps[k - 1].select("user_id", F.col("to").alias("mid"))
         later = first.select(F.col("user_id").alias("mid"), F.col("hops").alias("later_hops"))
-        first = (
+        first = materialize(
             first.join(moved, "user_id").join(later, "mid")
             .select("user_id", "canonical_id",
-                    F.coalesce(F.col("hops"), F.col("later_hops") + F.lit(half)).alias("hops"))
-            .checkpoint(eager=True)
+                    F.coalesce(F.col("hops"), F.col("later_hops") + F.lit(half)).alias("hops")),
+            "identity-hops",
         )
     return first.select("user_id", "canonical_id", F.col("hops").cast("int").alias("hops"))
 

@@ -10,8 +10,9 @@ for tables we write.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -56,3 +57,16 @@ def prepare_writes(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint directory and read it back.
+
+    Iterative jobs use this to cut lineage completely: the returned frame is
+    a plain Parquet scan, so neither the plan nor the lineage grows with the
+    number of rounds, and a lost executor costs only the current round.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_dir(spark), "tables", f"{label}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
