@@ -100,8 +100,9 @@ def classify_requests(parsed: DataFrame) -> DataFrame:
 def load_outcomes(parsed: DataFrame) -> DataFrame:
     """Outcome of each call once the loader's clock check is added.
 
-    Adds ``outcome``, ``status``, ``target`` and, for loaded calls,
-    ``event_time`` (``received_at`` truncated to milliseconds) and ``day``.
+    Adds ``outcome``, ``status``, ``target``, ``client_time`` (the parsed
+    client clock) and, for loaded calls, ``event_time`` (``received_at``
+    truncated to milliseconds) and ``day``.
     """
     loaded = F.col("outcome").isin("event", "identify")
     event_time = F.when(loaded, truncate_millis("received_at"))
@@ -119,7 +120,7 @@ def load_outcomes(parsed: DataFrame) -> DataFrame:
         )
         .withColumn("event_time", event_time)
         .withColumn("day", utc_day(F.col("event_time")))
-        .drop("_client_time")
+        .withColumnRenamed("_client_time", "client_time")
     )
 
 

@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 
 from ..functions.timestamps import utc_day
 from ..operators import ingest, load
+from ..schemas import EVENT_BASE_COLUMNS
 from ..session import checkpoint_dir, prepare_writes
 from .warehouse import Warehouse, append_events, append_identifies, append_rejects, ensure_tables
 
 log = logging.getLogger(__name__)
 
 
+def property_names(rows: DataFrame, payload: str) -> list[str]:
+    """Distinct custom-property column names of a batch's loadable events."""
+    keys = rows.select(F.explode(F.map_keys(F.col(payload))).alias("key")).distinct()
+    named = keys.where(~F.col("key").isin(*EVENT_BASE_COLUMNS)).select(load.property_name(F.col("key")))
+    return sorted({r[0] for r in named.collect()})
+
+
 def classify_request_batch(requests: DataFrame) -> DataFrame:
     """Distinct calls with their loader outcome and enriched payload (lazy)."""
     parsed = ingest.parse_body(ingest.distinct_requests(requests))
@@ -30,8 +38,18 @@ def classify_request_batch(requests: DataFrame) -> DataFrame:
 
 
 def _payload_rows(staged: DataFrame, outcome: str) -> DataFrame:
-    rows = staged.where(F.col("outcome") == outcome).withColumnRenamed("payload", "data")
-    return load.derive_event_time(rows)
+    """Loaded calls of one outcome as timed envelopes.
+
+    Both clocks were already settled while classifying: the server clock is
+    the truncated arrival time and the client clock was parsed for the
+    ``bad_timestamp`` rule, so neither is parsed again.
+    """
+    return staged.where(F.col("outcome") == outcome).select(
+        "*",
+        F.col("payload").alias("data"),
+        F.col("event_time").alias("server_event_time"),
+        F.col("client_time").alias("client_event_time"),
+    )
 
 
 def write_request_batch(staged: DataFrame, wh: Warehouse, batch_id: int) -> dict:
@@ -39,7 +57,8 @@ def write_request_batch(staged: DataFrame, wh: Warehouse, batch_id: int) -> dict
     counts = {r["target"]: r["n"] for r in staged.groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("request batch %s: %s", batch_id, counts)
     if counts.get("events"):
-        append_events(load.conform_events(_payload_rows(staged, "event")), wh, batch_id)
+        names = property_names(staged.where(F.col("outcome") == "event"), "payload")
+        append_events(load.conform_events(_payload_rows(staged, "event")), wh, batch_id, names)
     if counts.get("identifies"):
         append_identifies(load.conform_identifies(_payload_rows(staged, "identify")), wh, batch_id)
     if counts.get("rejects"):
@@ -75,7 +94,8 @@ def write_record_batch(staged: DataFrame, wh: Warehouse, batch_id: int) -> dict:
     counts = {r["target"]: r["n"] for r in staged.groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("record batch %s: %s", batch_id, counts)
     if counts.get("events"):
-        append_events(load.conform_events(staged.where(F.col("outcome") == "event")), wh, batch_id)
+        events = staged.where(F.col("outcome") == "event")
+        append_events(load.conform_events(events), wh, batch_id, property_names(events, "data"))
     if counts.get("identifies"):
         append_identifies(load.conform_identifies(staged.where(F.col("outcome") == "identify")), wh, batch_id)
     if counts.get("rejects"):

@@ -170,14 +170,16 @@ def _insert(df: DataFrame, wh: Warehouse, name: str) -> None:
     spark.catalog.refreshTable(f"{wh.database}.{name}")
 
 
-def append_events(conformed: DataFrame, wh: Warehouse, batch_id: int) -> list[str]:
+def append_events(conformed: DataFrame, wh: Warehouse, batch_id: int, names: list[str] | None = None) -> list[str]:
     """Widen ``events`` for new property names, then write the batch.
 
     ``conformed`` carries the base columns and a ``properties`` map. The
-    distinct property names are the only thing brought to the driver.
+    distinct property names (given, or collected from the map keys) are the
+    only thing brought to the driver.
     """
     spark = conformed.sparkSession
-    names = [r[0] for r in conformed.select(F.explode(F.map_keys("properties"))).distinct().collect()]
+    if names is None:
+        names = [r[0] for r in conformed.select(F.explode(F.map_keys("properties"))).distinct().collect()]
     added = evolve_schema(spark, wh, names)
     columns = table_columns(spark, wh, "events")
     out = []
