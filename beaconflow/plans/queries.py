@@ -236,7 +236,7 @@ def stream_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     output = posixpath.join(wh.root, "live_counts")
     streaming.stream_live_counts(read_stream(spark, data_dir, "requests"), output,
                                  streaming.stream_checkpoint(spark, wh.database))
-    return spark.read.parquet(output)
+    return streaming.latest_live_counts(spark, output)
 
 
 # ---------------------------------------------------------------- loader rules
@@ -343,7 +343,8 @@ def shard_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between the API's stamp and arrival on the stream, per shard and day."""
-    timed = load.derive_event_time(_decoded(spark, data_dir)).where(F.col("server_event_time").isNotNull())
+    routed = load.split_by_type(_decoded(spark, data_dir)).where(F.col("target") != "none")
+    timed = load.derive_event_time(routed).where(F.col("server_event_time").isNotNull())
     lag = seconds_between("approximate_arrival", "server_event_time")
     return timed.withColumn("lag", lag).groupBy("shard_id", utc_day("approximate_arrival").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),

@@ -98,7 +98,8 @@ def stream_live_counts(stream: DataFrame, output: str, checkpoint: str, availabl
     """Loaded events per UTC minute and event type, kept current as calls stream in.
 
     The running counts live in the aggregation's keyed state; each
-    micro-batch rewrites the small result table in ``output``.
+    micro-batch appends only the groups it changed, under its batch id, and
+    :func:`latest_live_counts` reads the newest count of every group.
     """
     deduped = stream.dropDuplicates(["request_id"])
     outcomes = ingest.load_outcomes(ingest.parse_body(deduped)).where(F.col("outcome") == "event")
@@ -108,9 +109,16 @@ def stream_live_counts(stream: DataFrame, output: str, checkpoint: str, availabl
     ).agg(F.count(F.lit(1)).alias("events"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        _write_keyed(batch, output, batch_id)
+
+    return _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now)
+
+def latest_live_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Newest count of every (minute, event_type) from the updates of :func:`stream_live_counts`."""
+    updates = spark.read.parquet(output)
+    newest = updates.groupBy("minute", "event_type").agg(F.max_by("events", "batch_id").alias("events"))
+    return newest.select("minute", "event_type", F.col("events").cast("bigint").alias("events"))
 
 
 def stream_active_users(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

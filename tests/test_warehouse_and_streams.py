@@ -148,3 +148,47 @@ def test_stream_records_dedup_and_load(spark, scratch_dir):
     rows = pq.read_table(str(data_root() / "sf0.01" / "stream_records.parquet")).to_pylist()
     assert got.count() == len({(r["shard_id"], r["sequence_number"]) for r in rows})
     assert got.count() == got.select("shard_id", "sequence_number").distinct().count()
+
+
+def test_live_counts_stream_equals_batch(spark, scratch_dir):
+    from beaconflow.functions.timestamps import utc_minute
+    from beaconflow.operators import ingest
+    from beaconflow.sources.tables import read_stream
+
+    data_dir = str(data_root() / "odd")
+    out = os.path.join(scratch_dir, "live")
+    streaming.stream_live_counts(read_stream(spark, data_dir, "requests"), out, os.path.join(scratch_dir, "ck_live"))
+    got = streaming.latest_live_counts(spark, out)
+    reqs = ingest.distinct_requests(spark.read.parquet(os.path.join(data_dir, "requests.parquet")))
+    events = ingest.load_outcomes(ingest.parse_body(reqs)).where(F.col("outcome") == "event")
+    want = events.groupBy(utc_minute("received_at").alias("minute"),
+                          ingest.payload_value("event_type").alias("event_type")).count()
+    from collections import Counter
+
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+def test_active_users_stream_equals_last_action_state(spark, scratch_dir):
+    from beaconflow.operators import capture
+    from beaconflow.sources.tables import read_stream
+
+    data_dir = str(data_root() / "odd")
+    out = os.path.join(scratch_dir, "active")
+    streaming.stream_active_users(read_stream(spark, data_dir, "client_actions"), out,
+                                  os.path.join(scratch_dir, "ck_active"))
+    got = {r["client_id"]: r for r in streaming.latest_active_users(spark, out).collect()}
+    acts = capture.distinct_actions(spark.read.parquet(os.path.join(data_dir, "client_actions.parquet")))
+    ids = {r["client_id"]: r for r in capture.client_ids(acts).collect()}
+    rows = sorted(acts.collect(), key=lambda r: (r["client_id"], r["seq"]))
+    expected = {}
+    for r in rows:
+        e = expected.setdefault(r["client_id"], {"user": ids[r["client_id"]]["client_user_id"], "n": 0})
+        e["n"] += 1
+        e["last"] = (r["seq"], r["action_time"])
+        if r["action"] == "identify":
+            e["user"] = r["new_user_id"]
+    assert set(got) == set(expected)
+    for cid, e in expected.items():
+        g = got[cid]
+        assert (g["user_id"], g["session_id"], g["actions"]) == (e["user"], ids[cid]["session_id"], e["n"])
+        assert (g["last_seq"], g["last_action_time"]) == e["last"]
