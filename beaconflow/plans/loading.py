@@ -44,7 +44,8 @@ def _payload_rows(staged: DataFrame, outcome: str) -> DataFrame:
     the truncated arrival time and the client clock was parsed for the
     ``bad_timestamp`` rule, so neither is parsed again.
     """
-    return staged.where(F.col("outcome") == outcome).select(
+    rows = staged.where(F.col("outcome") == outcome)
+    return rows.drop("data", "server_event_time", "client_event_time").select(
         "*",
         F.col("payload").alias("data"),
         F.col("event_time").alias("server_event_time"),

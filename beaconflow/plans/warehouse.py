@@ -211,7 +211,8 @@ def append_rejects(rejects: DataFrame, wh: Warehouse, batch_id: int) -> None:
     for c, t in REJECTS_COLUMNS:
         cols.append(F.col(c).cast(t) if c in rejects.columns else F.lit(None).cast(t).alias(c))
     rows = rejects.select(*cols, F.col("day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-    _insert(rows.repartition("day"), wh, "rejects")
+    # range partitioning spreads one busy day over several tasks
+    _insert(rows.repartitionByRange("day", "request_id", "shard_id", "sequence_number"), wh, "rejects")
 
 
 def clear_batch(spark: SparkSession, wh: Warehouse, batch_id: int) -> None:
