@@ -123,6 +123,15 @@ def load_stream_records(records: DataFrame, wh: Warehouse, batch_id: int,
     return staged.select("shard_id", "sequence_number", "outcome", "target", "event_time", "day")
 
 
+def write_envelope_log(envelopes: DataFrame, log_dir: str) -> None:
+    """Write envelopes as JSON text lines into one sub-folder per shard (``shard=N``).
+
+    ``envelopes`` carries ``shard`` and ``envelope`` (the JSON text); each
+    shard's lines are written by the tasks holding that shard's keys.
+    """
+    envelopes.select("shard", "envelope").repartition("shard").write.partitionBy("shard").text(log_dir)
+
+
 def replay_batch(records: DataFrame, wh: Warehouse, batch_id: int, start, end,
                  catalog_columns: DataFrame | None = None) -> DataFrame:
     """Reload the records that arrived in ``[start, end)`` as batch ``batch_id``.

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -171,8 +172,7 @@ def publish_envelopes(spark: SparkSession, data_dir: str, shards: int = DEFAULT_
         "request_id", "type", "partition_key", "shard", F.col("envelope_data").alias("data"),
         ingest.envelope_json(published).alias("envelope"),
     ).checkpoint(eager=True)
-    staged.select("shard", "envelope").repartition("shard").write.mode("overwrite") \
-        .partitionBy("shard").text(posixpath.join(wh.root, "envelope_log"))
+    loading.write_envelope_log(staged, posixpath.join(wh.root, "envelope_log", f"run-{uuid.uuid4().hex}"))
     return staged.select("request_id", "type", "partition_key", "shard", "data")
 
 
@@ -593,10 +593,10 @@ def scan_time_range(spark: SparkSession, data_dir: str, start: str = DEFAULT_SCA
 def cluster_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the events by UTC day, time-ordered within files; per-day summary of the result."""
     wh = job_warehouse(spark, data_dir, "cluster_by_day")
-    out = posixpath.join(wh.root, "events_by_day")
+    out = posixpath.join(wh.root, "events_by_day", f"run-{uuid.uuid4().hex}")
     events = _events(spark, data_dir).withColumn("day", utc_day("event_time"))
     prepare_writes(spark)
-    warehouse.cluster_by_day(events).write.mode("overwrite").partitionBy("day").parquet(out)
+    warehouse.cluster_by_day(events).write.partitionBy("day").parquet(out)
     written = spark.read.parquet(out)
     return written.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),

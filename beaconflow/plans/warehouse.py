@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -264,11 +265,12 @@ def _partition_values(spark: SparkSession, wh: Warehouse, name: str) -> list[tup
     return out
 
 
-def compact_days(spark: SparkSession, wh: Warehouse, run_id: str, cutoff=None, name: str = "events",
+def compact_days(spark: SparkSession, wh: Warehouse, run_id: str | None = None, cutoff=None, name: str = "events",
                  target_rows_per_file: int = 5_000_000) -> DataFrame:
     """Rewrite the closed days (``day < cutoff``) of a table into fewer, time-sorted files.
 
-    Closed partitions are written to a new folder (``<table>_compacted/<run_id>``),
+    Closed partitions are written to a new folder (``<table>_compacted/<run_id>``,
+    a fresh id by default),
     range-partitioned on ``(day, batch_id, event_time)`` so that a busy day is
     spread over several tasks, then each partition is repointed to its new
     folder with ``ALTER TABLE ... PARTITION ... SET LOCATION``: a reader sees a
@@ -286,11 +288,11 @@ def compact_days(spark: SparkSession, wh: Warehouse, run_id: str, cutoff=None, n
     closed = table.where(F.col("day") < F.lit(cutoff))
     n_rows = closed.count()
     if n_rows:
-        target = posixpath.join(wh.root, f"{name}_compacted", run_id)
+        target = posixpath.join(wh.root, f"{name}_compacted", run_id or f"run-{uuid.uuid4().hex}")
         files = max(1, -(-n_rows // target_rows_per_file))
         cols = [F.col("day"), F.col("batch_id"), F.col("event_time")]
         (closed.repartitionByRange(files, *cols).sortWithinPartitions(*cols)
-         .write.mode("overwrite").partitionBy("day", "batch_id").parquet(target))
+         .write.partitionBy("day", "batch_id").parquet(target))
         statements = [
             f"ALTER TABLE {wh.table(name)} PARTITION (day = DATE'{day}', batch_id = {batch}) "
             f"SET LOCATION '{posixpath.join(target, f'day={day}', f'batch_id={batch}')}'"

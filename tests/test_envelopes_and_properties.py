@@ -25,11 +25,15 @@ def test_shard_assignment_matches_md5_ranges(spark):
     assert sum(r["calls"] for r in rows) == jobs.publish_envelopes(spark, data_dir).count()
 
 
-def test_envelope_log_is_split_by_shard(spark):
+def test_envelope_log_is_split_by_shard(spark, scratch_dir):
+    from beaconflow.plans.loading import write_envelope_log
+
     data_dir = str(data_root() / "sf0.001")
     published = {r["request_id"]: r for r in jobs.publish_envelopes(spark, data_dir).collect()}
-    wh = jobs.job_warehouse(spark, data_dir, "publish_envelopes")
-    log = spark.read.text(os.path.join(wh.root, "envelope_log"))
+    rows = jobs._published(spark, data_dir, 4).select(
+        "shard", F.to_json(F.struct("type", F.col("envelope_data").alias("data"))).alias("envelope"))
+    write_envelope_log(rows, os.path.join(scratch_dir, "log"))
+    log = spark.read.text(os.path.join(scratch_dir, "log"))
     lines = log.collect()
     assert len(lines) == len(published)
     by_shard = {}
