@@ -7,6 +7,7 @@ import binascii
 import datetime as dt
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from beaconflow.plans import queries as jobs
@@ -57,8 +58,6 @@ def expected_outcome(row, check_clock):
 
 
 def distinct_requests(folder):
-    import pyarrow.parquet as pq
-
     rows = pq.read_table(str(data_root() / folder / "requests.parquet")).to_pylist()
     return {r["request_id"]: r for r in rows}
 
@@ -179,8 +178,6 @@ def python_decode(data):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_decode_records_matches_python(spark, folder):
-    import pyarrow.parquet as pq
-
     rows = pq.read_table(str(data_root() / folder / "stream_records.parquet")).to_pylist()
     records = {(r["shard_id"], r["sequence_number"]): r for r in rows}
     got = {(r["shard_id"], r["sequence_number"]): r
@@ -243,3 +240,43 @@ def test_edge_case_requests(spark):
     assert row["payload"]["event_time"] == "x"
     assert row["day"] == dt.date(2026, 11, 5)
     assert out.where(F.col("outcome") == "event").count() == 1
+
+
+BASE_COLUMNS = ("event_time", "event_type", "user_id", "session_id", "client_event_time", "server_event_time",
+                "ip_address", "host", "path", "referrer", "user_agent")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_discover_keys_and_new_columns(spark, folder):
+    reqs = distinct_requests(folder)
+    keys = {}
+    for row in reqs.values():
+        if expected_outcome(row, check_clock=True) != "event":
+            continue
+        body = _strict_json(row["body"])
+        body["server_event_time"] = "stamped"
+        body["ip_address"] = row["source_ip"]
+        received = row["received_at"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        for k, v in body.items():
+            agg = keys.setdefault(k, [0, 0, received])
+            agg[0] += 1
+            agg[1] += v is None
+            agg[2] = min(agg[2], received)
+    data_dir = str(data_root() / folder)
+    got = {r["key_name"]: [r["requests"], r["null_values"], r["first_seen"]]
+           for r in jobs.discover_keys(spark, data_dir).collect()}
+    assert got == keys
+    catalog = pq.read_table(str(data_root() / folder / "catalog_columns.parquet")).to_pylist()
+    existing = {r["column_name"].lower() for r in catalog if r["table_name"] == "events"}
+    expected = {}
+    for k, (_, _, first) in keys.items():
+        if k in BASE_COLUMNS:
+            continue
+        name = k.lower()
+        if name in BASE_COLUMNS or name in ("day", "batch_id"):
+            name = "prop_" + name
+        if name.lower() in existing:
+            continue
+        expected[name] = min(first, expected.get(name, first))
+    new = {r["column_name"]: r["first_seen"] for r in jobs.new_columns(spark, data_dir).collect()}
+    assert new == expected
