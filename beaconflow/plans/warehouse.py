@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ..functions.timestamps import utc_day
 from ..schemas import EVENT_BASE_COLUMNS, IDENTIFY_COLUMNS, PARTITION_COLUMNS, TIME_COLUMNS
-from ..session import warehouse_dir
+from ..session import table_writes, warehouse_dir
 
 TABLES = ("events", "identifies")
 REJECTS_COLUMNS = (
@@ -166,8 +166,9 @@ def cluster_by_day(rows: DataFrame, time_col: str = "event_time", shuffle_partit
 def _insert(df: DataFrame, wh: Warehouse, name: str) -> None:
     spark = df.sparkSession
     target = spark.table(wh.table(name))
-    df.select(*[F.col(quote(c)).cast(f.dataType) for c, f in zip(target.columns, target.schema.fields)]) \
-        .write.insertInto(wh.table(name), overwrite=True)
+    rows = df.select(*[F.col(quote(c)).cast(f.dataType) for c, f in zip(target.columns, target.schema.fields)])
+    with table_writes(spark):
+        rows.write.insertInto(wh.table(name), overwrite=True)
     spark.catalog.refreshTable(f"{wh.database}.{name}")
 
 
@@ -315,5 +316,7 @@ def load_table_rows(rows: DataFrame, wh: Warehouse, name: str = "events") -> Non
     for f in target.schema.fields:
         cols.append(F.col(quote(f.name)).cast(f.dataType) if f.name in rows.columns
                     else F.lit(None).cast(f.dataType).alias(f.name))
-    rows.select(*cols).repartition("day", "batch_id").write.insertInto(wh.table(name), overwrite=True)
+    spread = rows.select(*cols).repartitionByRange("day", "batch_id", "event_time")
+    with table_writes(spark):
+        spread.write.insertInto(wh.table(name), overwrite=True)
     spark.catalog.refreshTable(f"{wh.database}.{name}")

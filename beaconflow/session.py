@@ -2,71 +2,81 @@
 
 Jobs never change how the caller's session interprets data (time zone, ANSI
 mode): every time computation in the library is written to be independent of
-``spark.sql.session.timeZone``. The only settings touched are the checkpoint
-directory (when the cluster did not name one) and Parquet's timestamp encoding
-for tables we write.
+``spark.sql.session.timeZone``. What jobs keep between steps or runs goes to
+one shared folder, which a cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """The session's warehouse directory, the shared place tables live in."""
-    path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+    """The session's warehouse directory with its URI scheme, the shared place tables live in."""
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint directory, setting one only when unset.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share, the same one in every session.
 
-    A cluster names its shared checkpoint folder in ``spark.checkpoint.dir``;
-    that is used as is. Only when nothing is configured (a local session)
-    does this fall back to a folder under the warehouse directory.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local session may
+    leave that unset; it then uses a folder under its warehouse directory.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
-    if not configured:
-        configured = posixpath.join(warehouse_dir(spark), "_checkpoints")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
-
-
-def prepare_writes(spark: SparkSession) -> None:
-    """Settings for tables this library writes.
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return posixpath.join(warehouse_dir(spark), "_checkpoints")
 
-    ``TIMESTAMP_MICROS`` keeps Parquet min/max statistics usable for
-    ``event_time`` filters (INT96 has none), and dynamic partition overwrite
-    lets a replayed batch replace only its own partitions.
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The Spark context's checkpoint folder, set under :func:`shared_dir` when there is none yet.
+
+    Spark adds a random folder per application, so nothing that has to be
+    found again by a later session belongs here.
     """
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint directory and read it back.
+    """Write ``df`` under the shared folder and read it back.
 
     Iterative jobs use this to cut lineage completely: the returned frame is
     a plain Parquet scan, so neither the plan nor the lineage grows with the
     number of rounds, and a lost executor costs only the current round.
     """
     spark = df.sparkSession
-    path = posixpath.join(checkpoint_dir(spark), "tables", f"{label}-{uuid.uuid4().hex}")
+    path = posixpath.join(shared_dir(spark), "tables", f"{label}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def table_writes(spark: SparkSession) -> Iterator[None]:
+    """Settings for the tables this library writes, put back afterwards.
+
+    ``TIMESTAMP_MICROS`` keeps Parquet min/max statistics usable for
+    ``event_time`` filters (INT96 has none), and dynamic partition overwrite
+    lets a replayed batch replace only its own partitions.
+    """
+    wanted = {
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
