@@ -35,22 +35,27 @@ NONE = np.int32(0x7FFFFFFF)
 #: Pieces longer than this, such as long rows of dashes, are merged one by one with a heap.
 MATRIX_WIDTH = 64
 #: A worker process forgets its pieces when it holds so many.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
+
+
+def token_bytes(ranks_file: bytes) -> list[bytes]:
+    """The bytes of every id, from lines of a base64 token and its rank."""
+    pairs = [line.split() for line in ranks_file.splitlines() if line]
+    tokens = [b""] * (max(int(rank) for _, rank in pairs) + 1)
+    for token, rank in pairs:
+        tokens[int(rank)] = base64.b64decode(token)
+    return tokens
 
 
 class Vocabulary:
     """Ranks of byte strings, and a hash table from a pair of ids to the id that they merge to."""
 
     def __init__(self, ranks_file: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks_file.splitlines() if line)}
+        ranks = {token: rank for rank, token in enumerate(token_bytes(ranks_file)) if token}
         self.size = max(ranks.values()) + 1
-        self.tokens = [b""] * self.size
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = [(ranks[t[:k]] * self.size + ranks[t[k:]], rank) for t, rank in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        self.pairs = dict(pairs)
         keys, values = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
         self.bits = max(int(len(keys) * 4).bit_length(), 4)
         self.keys = np.full(1 << self.bits, -1, dtype=np.int64)
@@ -117,10 +122,16 @@ class Vocabulary:
 
     def encode_long(self, piece: bytes) -> np.ndarray:
         """Ids of one long piece, its pairs kept in a heap."""
-        ids, size = self.of_byte[np.frombuffer(piece, np.uint8)].tolist(), self.size
+        ids = self.of_byte[np.frombuffer(piece, np.uint8)].tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        rank = lambda i: self.pairs.get(ids[i] * size + ids[after[i]]) if i >= 0 and after[i] < len(ids) else None
-        heap = [(r, i) for i in range(len(ids)) if (r := rank(i)) is not None]
+
+        def rank(i: int) -> int:
+            if i < 0 or after[i] >= len(ids):
+                return NONE
+            return int(self.ranks_of(np.array([ids[i]]), np.array([ids[after[i]]]))[0])
+
+        first = self.ranks_of(np.array(ids[:-1]), np.array(ids[1:])).tolist()
+        heap = [(r, i) for i, r in enumerate(first) if r != NONE]
         heapq.heapify(heap)
         while heap:
             r, i = heapq.heappop(heap)
@@ -131,7 +142,7 @@ class Vocabulary:
             if after[i] < len(ids):
                 before[after[i]] = i
             for k in (before[i], i):
-                if (new := rank(k)) is not None:
+                if (new := rank(k)) != NONE:
                     heapq.heappush(heap, (new, k))
         return np.array([i for i in ids if i >= 0], dtype=np.int32)
 
@@ -234,11 +245,11 @@ def take_runs(values: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.arange(total[-1] if len(total) else 0) + np.repeat(ends - total, sizes)]
 
 
-def some_texts(values: list[str | None], size: int = 1 << 21) -> Iterator[list[str]]:
+def some_texts(values: pa.Array, size: int = 1 << 21) -> Iterator[list[str]]:
     """The texts in order, in groups of about ``size`` characters; nulls are empty."""
     group, held = [], 0
     for v in values:
-        group.append(v or "")
+        group.append(v.as_py() or "")
         held += len(group[-1])
         if held >= size:
             yield group
@@ -255,7 +266,7 @@ def encode(df: DataFrame, ranks_file: bytes, text: str = "text", ids: str = "ids
         words = encoder(ranks_file)
         for batch in batches:
             parts = []
-            for texts in some_texts(batch.to_pylist()):
+            for texts in some_texts(batch):
                 found, ends = words.encode(texts)
                 parts.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(found, pa.int32())))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
@@ -268,7 +279,7 @@ def decode(df: DataFrame, ranks_file: bytes, ids: str = "ids", decoded: str = "d
 
     @F.arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = vocabulary(ranks_file).tokens.__getitem__
+        token = token_bytes(ranks_file).__getitem__
         for batch in batches:
             yield pa.array([b"".join(map(token, row.values.tolist())) if row.is_valid else b"" for row in batch], pa.binary())
 
