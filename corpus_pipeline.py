@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconflow.llm import bpe, language, mixing, quality_classifier
+from beaconflow.llm import bpe, language, mixing, near_duplicates, quality_classifier
 from beaconflow.llm.common import documents, tokenizer_file
 from beaconflow.session import materialize
 from beaconflow.sources.tables import read_table
@@ -29,6 +29,12 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality_classifier.score_quality(docs, model).where("predicted = 1").select(docs.columns)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies (five-word shingles, similarity from 0.8)."""
+    found = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(found, docs["doc_id"].cast("bigint").eqNullSafe(found["kept_id"]), "left_semi")
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source comes to its target share."""
     return mixing.mix_sources(docs)
@@ -44,6 +50,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("language_id", identify_languages),
     ("quality_classifier", classify_quality),
+    ("near_duplicates", drop_near_duplicates),
     ("source_mix", mix),
     ("byte_bpe", tokenize),
 ]
