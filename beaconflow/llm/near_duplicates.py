@@ -154,7 +154,8 @@ def verified(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
         return spanning([ids[k] for k in order], linked)
 
-    return by_group(texts.join(members, "id"), ["component", "cell"], compare)
+    # members grow with the corpus, so texts meet them by a shuffle at every size
+    return by_group(texts.join(members.hint("shuffle_merge"), "id"), ["component", "cell"], compare)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
