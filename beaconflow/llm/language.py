@@ -38,7 +38,7 @@ def letter_table() -> np.ndarray:
 def ngram_counts(text: str) -> np.ndarray | None:
     """Counts of hashed pairs and triples of the lower-cased letters, words apart; None without a letter."""
     counts, letters = np.zeros(BUCKETS), 0
-    for part in slices(text, overlap=2):
+    for part in slices(" " + text, overlap=2):  # the first letter follows a gap too
         codes = code_points(part.lower())
         is_letter = letter_table()[codes]
         letters += int(is_letter.sum())
