@@ -245,7 +245,7 @@ def take_runs(values: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.arange(total[-1] if len(total) else 0) + np.repeat(ends - total, sizes)]
 
 
-def some_texts(values: pa.Array, size: int = 1 << 21) -> Iterator[list[str]]:
+def some_texts(values: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
     """The texts in order, in groups of about ``size`` characters; nulls are empty."""
     group, held = [], 0
     for v in values:
@@ -265,11 +265,9 @@ def encode(df: DataFrame, ranks_file: bytes, text: str = "text", ids: str = "ids
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = encoder(ranks_file)
         for batch in batches:
-            parts = []
-            for texts in some_texts(batch):
+            for texts in some_texts(batch):  # small results keep memory low on both sides
                 found, ends = words.encode(texts)
-                parts.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(found, pa.int32())))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(found, pa.int32()))
 
     return df.withColumn(ids, to_ids(F.col(text)))
 
@@ -281,7 +279,8 @@ def decode(df: DataFrame, ranks_file: bytes, ids: str = "ids", decoded: str = "d
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = token_bytes(ranks_file).__getitem__
         for batch in batches:
-            yield pa.array([b"".join(map(token, row.values.tolist())) if row.is_valid else b"" for row in batch], pa.binary())
+            for k in range(0, len(batch), 500):
+                yield pa.array([b"".join(map(token, row.values.tolist())) if row.is_valid else b"" for row in batch[k:k + 500]], pa.binary())
 
     return df.withColumn(decoded, to_bytes(F.col(ids)))
 
