@@ -24,6 +24,7 @@ import base64
 import binascii
 import json
 import math
+import re
 import sys
 
 import pandas as pd
@@ -64,35 +65,52 @@ def make_decoder() -> json.JSONDecoder:
     )
 
 
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
+
+def whole_characters(text: str) -> str:
+    """``text`` with U+FFFD for halves of characters, which JSON escapes can hold but UTF-8 can't."""
+    return _HALF_CHARACTER.sub("\ufffd", text)
+
+
+class _Raw(str):
+    """Finished JSON text among values still to be written."""
+
+
 def compact(value) -> str:
-    """Compact JSON text of a decoded value; numbers as originally written."""
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, _Pairs):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + compact(v) for k, v in value) + "}"
-    return "[" + ",".join(compact(v) for v in value) + "]"
+    """Compact JSON text of a decoded value; numbers as originally written.
+
+    Works through a list of what is left to write, so nesting may be deep.
+    """
+    out, left = [], [value]
+    while left:
+        item = left.pop()
+        if isinstance(item, (_Raw, _Number)):
+            out.append(str(item))
+        elif item is None or item is True or item is False or isinstance(item, str):
+            out.append(json.dumps(item, ensure_ascii=False))
+        elif isinstance(item, _Pairs):
+            parts = [p for k, v in item for p in (_Raw(","), _Raw(json.dumps(k, ensure_ascii=False) + ":"), v)]
+            left += [_Raw("}"), *reversed(parts[1:]), _Raw("{")]
+        else:
+            parts = [p for v in item for p in (_Raw(","), v)]
+            left += [_Raw("]"), *reversed(parts[1:]), _Raw("[")]
+    return "".join(out)
 
 
 def _flatten_pairs(pairs: _Pairs) -> tuple[dict, list]:
     payload: dict = {}
     kinds: dict = {}
     for key, value in pairs:
+        key = whole_characters(key)
         if value is None:
             payload[key] = None
             kinds[key] = False
         elif type(value) is str:
-            payload[key] = value
+            payload[key] = whole_characters(value)
             kinds[key] = False
         else:
-            payload[key] = compact(value)
+            payload[key] = whole_characters(compact(value))
             kinds[key] = True
     return payload, [k for k, non_string in kinds.items() if non_string]
 
@@ -121,7 +139,7 @@ def decode_envelope(data, decoder: json.JSONDecoder | None = None):
     if data is None:
         return "bad_base64", None, None, None
     try:
-        raw = base64.b64decode(data)
+        raw = base64.b64decode(data.encode("ascii", "ignore"))
     except (binascii.Error, ValueError):
         return "bad_base64", None, None, None
     try:
@@ -136,7 +154,7 @@ def decode_envelope(data, decoder: json.JSONDecoder | None = None):
         return "bad_json", None, None, None
     fields = dict(envelope)
     kind = fields.get("type")
-    kind_text = kind if type(kind) is str else None
+    kind_text = whole_characters(kind) if type(kind) is str else None
     if "type" not in fields:
         return "no_type", kind_text, None, None
     body = fields.get("data")
@@ -184,7 +202,11 @@ def js_number_text(raw: str) -> str:
 
 
 def js_to_string(value, top_level: bool = True) -> str:
-    """The text ``String(value)`` gives in a browser for a decoded JSON value."""
+    """The text ``String(value)`` gives in a browser for a decoded JSON value.
+
+    An array's text is that of its items with commas between, so the items of
+    nested arrays are written one after another, however deep they lie.
+    """
     if value is None:
         if top_level:
             raise ScriptError("null property")
@@ -199,7 +221,15 @@ def js_to_string(value, top_level: bool = True) -> str:
         return value
     if isinstance(value, _Pairs):
         return "[object Object]"
-    return ",".join(js_to_string(v, top_level=False) for v in value)
+    out, left = [], [value]
+    while left:
+        item = left.pop()
+        if isinstance(item, list) and not isinstance(item, _Pairs):
+            parts = [p for v in item for p in (_Raw(","), v)]
+            left += reversed(parts[1:])
+        else:
+            out.append(str(item) if isinstance(item, _Raw) else js_to_string(item, top_level=False))
+    return "".join(out)
 
 
 def stringify_object(text, decoder: json.JSONDecoder | None = None):
@@ -214,9 +244,9 @@ def stringify_object(text, decoder: json.JSONDecoder | None = None):
         return True, None
     merged = {}
     for key, item in value:
-        merged[key] = item
+        merged[whole_characters(key)] = item
     try:
-        return False, {k: js_to_string(v) for k, v in merged.items()}
+        return False, {k: whole_characters(js_to_string(v)) for k, v in merged.items()}
     except ScriptError:
         return True, None
 

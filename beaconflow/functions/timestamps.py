@@ -80,7 +80,7 @@ def format_utc_millis(ts) -> Column:
 # all without.
 _DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{8}|\d{4}-W\d{2}(?:-\d)?|\d{4}W\d{2}\d?)"
 _HMS = r"(?:\d{2}(?::\d{2}(?::\d{2}(?:[.,]\d+)?)?)?|\d{2}(?:\d{2}(?:\d{2}(?:[.,]\d+)?)?)?)"
-_STRICT = "^" + _DATE + r"(?:[\s\S]" + _HMS + r"(?:[+-]" + _HMS + r")?)?$"
+_STRICT = "^" + _DATE + r"(?:[\s\S]" + _HMS + r"(?:[+-]" + _HMS + r")?)?\z"
 
 # The same text split into fields (applied only to text matching _STRICT):
 # 1 year, 2 month, 3 day (calendar dates), 4 week, 5 weekday (week dates),
@@ -88,7 +88,7 @@ _STRICT = "^" + _DATE + r"(?:[\s\S]" + _HMS + r"(?:[+-]" + _HMS + r")?)?$"
 _HMS_FIELDS = r"(\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?"
 _FIELDS = (
     r"^(\d{4})-?(?:(\d{2})-?(\d{2})|W(\d{2})-?(\d)?)"
-    r"(?:[\s\S]" + _HMS_FIELDS + r"(?:([+-])" + _HMS_FIELDS + r")?)?$"
+    r"(?:[\s\S]" + _HMS_FIELDS + r"(?:([+-])" + _HMS_FIELDS + r")?)?\z"
 )
 _FIELD_COUNT = 14
 

@@ -73,29 +73,25 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def _first_time_after(candidates: DataFrame, reached: DataFrame, prev: str, out: str, deadline: str) -> DataFrame:
-    """Per user, the earliest candidate time in ``[prev, deadline]``."""
-    hits = candidates.join(reached, "user_id").where(
-        (F.col("t") >= F.col(prev)) & (F.col("t") <= F.col(deadline)))
-    return reached.join(hits.groupBy("user_id").agg(F.min("t").alias(out)), "user_id")
-
-
 def funnel_conversion(events: DataFrame) -> DataFrame:
-    """Users reaching each funnel step in order within seven days of their first Pageview."""
+    """Users reaching each funnel step in order within seven days of their first Pageview.
+
+    One row per user carries the time of every step reached so far; each
+    further step joins that row once, and one aggregate counts them all.
+    """
     steps = events.where(F.col("event_type").isin(*FUNNEL_STEPS)).select(
         "user_id", "event_type", F.col("event_time").alias("t")).distinct()
-    t1 = (
-        steps.where(F.col("event_type") == PAGEVIEW).groupBy("user_id").agg(F.min("t").alias("t1"))
-        .withColumn("deadline", F.timestamp_micros(F.unix_micros("t1") + F.lit(FUNNEL_WINDOW_DAYS * MICROS_PER_DAY)))
-    )
-    reached = [t1]
+    last = len(FUNNEL_STEPS)
+    reached = steps.where(F.col("event_type") == PAGEVIEW).groupBy("user_id").agg(F.min("t").alias("t1"))
     for i, name in enumerate(FUNNEL_STEPS[1:], start=2):
-        cands = steps.where(F.col("event_type") == name).select("user_id", "t")
-        reached.append(_first_time_after(cands, reached[-1], f"t{i - 1}", f"t{i}", "deadline"))
-    counts = None
-    for i, frame in enumerate(reached, start=1):
-        c = frame.agg(F.count(F.lit(1)).alias("users")).select(F.lit(i).alias("step"), "users")
-        counts = c if counts is None else counts.unionByName(c)
+        deadline = F.timestamp_micros(F.unix_micros("t1") + F.lit(FUNNEL_WINDOW_DAYS * MICROS_PER_DAY))
+        in_time = (F.col("t") >= F.col(f"t{i - 1}")) & (F.col("t") <= deadline)
+        candidates = steps.where(F.col("event_type") == name).select("user_id", "t")
+        reached = reached.join(candidates, "user_id", "left").groupBy(
+            "user_id", *[f"t{k}" for k in range(1, i)]).agg(F.min(F.when(in_time, F.col("t"))).alias(f"t{i}"))
+    total = reached.agg(*[F.count(f"t{i}").alias(f"n{i}") for i in range(1, last + 1)])
+    counts = total.select(F.posexplode(F.array(*[f"n{i}" for i in range(1, last + 1)])).alias("step", "users")).withColumn(
+        "step", F.col("step") + 1)
     names = F.create_map(*[x for i, n in enumerate(FUNNEL_STEPS, start=1) for x in (F.lit(i), F.lit(n))])
     first = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.select(
@@ -279,7 +275,7 @@ def duplicate_events(events: DataFrame) -> DataFrame:
     )
 
 
-_AMOUNT_DIGITS = r"^[0-9]+$"
+_AMOUNT_DIGITS = r"\A[0-9]+\z"
 
 
 def _strip(c: Column) -> Column:
@@ -292,11 +288,14 @@ def revenue_by_day(events: DataFrame) -> DataFrame:
     orders = without_batch_copies(events.where(F.col("event_type") == ORDER_COMPLETED))
     amount = F.col("amount_cents")
     good = F.coalesce(amount.rlike(_AMOUNT_DIGITS), F.lit(False))
+    # amounts and sums beyond a bigint count as the largest one
+    most = F.lit(2**63 - 1).cast("decimal(28,0)")
+    cents = F.least(F.coalesce(amount.try_cast("decimal(28,0)"), most), most)
     return (
         orders.groupBy(utc_day("event_time").alias("day"), F.upper(_strip(F.col("currency"))).alias("currency"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.coalesce(F.sum(F.when(good, amount.cast("decimal(38,0)"))), F.lit(0)).cast("bigint").alias("revenue_cents"),
+            F.least(F.coalesce(F.sum(F.when(good, cents)), F.lit(0)), most).cast("bigint").alias("revenue_cents"),
             F.count_if(~good).alias("bad_amounts"),
         )
     )
@@ -325,29 +324,27 @@ def bounce_rate(events: DataFrame) -> DataFrame:
 def active_users_rolling(events: DataFrame) -> DataFrame:
     """DAU, WAU and MAU for every day from the first to the last, on trailing windows.
 
-    Each active (user, day) is spread over the 30 days whose trailing
-    window holds it, then counted; no per-user state is gathered.
+    A user counts in a window of ``n`` days from an active day until ``n`` days
+    later, or until the next active day takes over. So each active day adds one
+    on its day and takes one away at that end, and running sums over the days
+    give the totals.
     """
     active = _user_days(events)
     first_day, last_day = _scalar_range(active, "day")
     spark = events.sparkSession
     if first_day is None:
         return spark.createDataFrame([], "day date, dau bigint, wau bigint, mau bigint")
-    spread = (
-        active.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(29))))
-        .withColumn("as_of", F.date_add("day", F.col("offset")))
-        .where(F.col("as_of") <= F.lit(last_day))
-    )
-    # one row per (user, as-of day): how recently the user was active before it
-    nearest = spread.groupBy("user_id", "as_of").agg(F.min("offset").alias("offset"))
-    counts = nearest.groupBy("as_of").agg(
-        F.count_if(F.col("offset") == 0).alias("dau"),
-        F.count_if(F.col("offset") < 7).alias("wau"),
-        F.count(F.lit(1)).alias("mau"),
-    )
+    following = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
+    windows = {"dau": 1, "wau": 7, "mau": 30}
+    ends = [F.struct(F.least(F.date_add("day", n), F.col("following")).alias("day"), *[
+        F.lit(-1 if other == name else 0).alias(other) for other in windows]) for name, n in windows.items()]
+    start = F.struct("day", *[F.lit(1).alias(name) for name in windows])
+    changes = active.withColumn("following", following).select(F.explode(F.array(start, *ends)).alias("c")).select("c.*")
+    per_day = changes.groupBy("day").agg(*[F.sum(name).alias(name) for name in windows])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
-    return days.join(counts.withColumnRenamed("as_of", "day"), "day", "left").select(
-        "day", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("dau", "wau", "mau")])
+    return days.join(per_day, "day", "left").select(
+        "day", *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).cast("bigint").alias(c) for c in windows])
 
 
 def event_volume_anomalies(events: DataFrame, z_threshold: float = 3.0) -> DataFrame:

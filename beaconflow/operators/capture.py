@@ -148,8 +148,9 @@ def capture_client_actions(actions: DataFrame) -> DataFrame:
     Columns: ``client_id, seq, route, rejected, payload`` plus the context
     columns used to build it (``action``, ``action_time``).
     """
-    acts = distinct_actions(actions).where(F.col("action").isin(*POSTING_ACTIONS))
-    users = assign_active_user(acts)
+    every = distinct_actions(actions)
+    users = assign_active_user(every)  # a session's first cookies may stand on an action that posts nothing
+    acts = every.where(F.col("action").isin(*POSTING_ACTIONS))
     strings = stringify_properties_json(F.col("properties"))
     rows = (
         acts.join(users, ["client_id", "seq"])

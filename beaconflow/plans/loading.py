@@ -18,7 +18,7 @@ from ..functions.timestamps import utc_day
 from ..operators import ingest, load
 from ..schemas import EVENT_BASE_COLUMNS
 from ..session import checkpoint_dir
-from .warehouse import Warehouse, append_events, append_identifies, append_rejects, ensure_tables
+from .warehouse import Warehouse, append_events, append_identifies, append_rejects, clear_batch, ensure_tables
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +68,7 @@ def write_request_batch(staged: DataFrame, wh: Warehouse, batch_id: int) -> dict
             utc_day(F.col("received_at")).alias("day"),
         )
         append_rejects(rejects, wh, batch_id)
+    clear_batch(staged.sparkSession, wh, batch_id, [t for t in ("events", "identifies", "rejects") if not counts.get(t)])
     return counts
 
 
@@ -104,6 +105,7 @@ def write_record_batch(staged: DataFrame, wh: Warehouse, batch_id: int) -> dict:
             utc_day(F.col("approximate_arrival")).alias("day"),
         )
         append_rejects(rejects, wh, batch_id)
+    clear_batch(staged.sparkSession, wh, batch_id, [t for t in ("events", "identifies", "rejects") if not counts.get(t)])
     return counts
 
 
@@ -124,10 +126,11 @@ def load_stream_records(records: DataFrame, wh: Warehouse, batch_id: int,
 def write_envelope_log(envelopes: DataFrame, log_dir: str) -> None:
     """Write envelopes as JSON text lines into one sub-folder per shard (``shard=N``).
 
-    ``envelopes`` carries ``shard`` and ``envelope`` (the JSON text); each
-    shard's lines are written by the tasks holding that shard's keys.
+    ``envelopes`` carries ``shard`` and ``envelope`` (the JSON text); a
+    shard is spread over as many tasks as the data needs, so no task holds a
+    whole one.
     """
-    envelopes.select("shard", "envelope").repartition("shard").write.partitionBy("shard").text(log_dir)
+    envelopes.select("shard", "envelope").repartition("shard", F.xxhash64("envelope")).write.partitionBy("shard").text(log_dir)
 
 
 def replay_batch(records: DataFrame, wh: Warehouse, batch_id: int, start, end,

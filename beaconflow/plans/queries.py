@@ -10,9 +10,11 @@ folder, so re-running a job replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,7 +36,8 @@ DEFAULT_SCAN_END = "2026-11-12T06:00:00Z"
 def job_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
     """The warehouse a job writes to, named after the job and its input folder."""
     slug = re.sub(r"[^A-Za-z0-9]+", "_", posixpath.basename(posixpath.normpath(data_dir)))
-    return Warehouse.under_session(spark, f"beaconflow_{job}_{slug}")
+    folder = hashlib.md5(posixpath.normpath(data_dir).encode()).hexdigest()[:10]
+    return Warehouse.under_session(spark, f"beaconflow_{job}_{slug}_{folder}")
 
 
 def _requests(spark, data_dir):
@@ -154,7 +157,9 @@ def stream_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = job_warehouse(spark, data_dir, "stream_requests")
     checkpoint = streaming.stream_checkpoint(spark, wh.database)
     streaming.stream_requests(read_stream(spark, data_dir, "requests"), wh, checkpoint, _catalog(spark, data_dir))
-    return spark.read.parquet(posixpath.join(wh.root, "request_outcomes")).drop("batch_id")
+    return streaming.read_output(
+        spark, posixpath.join(wh.root, "request_outcomes"),
+        "request_id bigint, outcome string, status int, target string, event_time timestamp, day date")
 
 
 def _published(spark, data_dir, shards: int) -> DataFrame:
@@ -292,7 +297,9 @@ def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = streaming.stream_checkpoint(spark, wh.database)
     streaming.stream_load_records(read_stream(spark, data_dir, "stream_records"), wh, checkpoint,
                                   _catalog(spark, data_dir))
-    return spark.read.parquet(posixpath.join(wh.root, "record_outcomes")).drop("batch_id")
+    return streaming.read_output(
+        spark, posixpath.join(wh.root, "record_outcomes"),
+        "shard_id string, sequence_number bigint, outcome string, target string, event_time timestamp, day date")
 
 
 def replay_batch(spark: SparkSession, data_dir: str, batch_id: int = 7, start=None, end=None) -> DataFrame:
@@ -305,7 +312,7 @@ def replay_batch(spark: SparkSession, data_dir: str, batch_id: int = 7, start=No
         first = records.agg(F.min("approximate_arrival")).first()[0]
         day = records.sparkSession.createDataFrame([(first,)], "t timestamp").select(utc_day("t")).first()[0]
         start = start or f"{day.isoformat()}T00:00:00Z"
-        end = end or f"{day.isoformat()}T23:59:59.999999Z"
+        end = end or f"{(day + timedelta(days=1)).isoformat()}T00:00:00Z"
     wh = job_warehouse(spark, data_dir, "replay_batch")
     return loading.replay_batch(records, wh, batch_id, start, end, _catalog(spark, data_dir))
 
@@ -360,8 +367,9 @@ def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     output = posixpath.join(wh.root, "records")
     streaming.stream_dedup_records(read_stream(spark, data_dir, "stream_records"), output,
                                    streaming.stream_checkpoint(spark, wh.database))
-    return spark.read.parquet(output).select(
-        "shard_id", "sequence_number", "partition_key", "approximate_arrival", "data")
+    return streaming.read_output(
+        spark, output,
+        "shard_id string, sequence_number bigint, partition_key string, approximate_arrival timestamp, data string")
 
 
 # ---------------------------------------------------------------- tracker script

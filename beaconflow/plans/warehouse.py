@@ -77,7 +77,7 @@ def _catalog_schema(catalog_columns: DataFrame | None, table: str) -> list[tuple
     return [(r["column_name"], r["column_type"]) for r in rows]
 
 
-def _files_exist(spark: SparkSession, path: str) -> bool:
+def files_exist(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -113,7 +113,7 @@ def ensure_tables(spark: SparkSession, wh: Warehouse, catalog_columns: DataFrame
         if spark.catalog.tableExists(f"{wh.database}.{name}"):
             continue
         columns = list(REJECTS_COLUMNS) if name == "rejects" else _catalog_schema(catalog_columns, name)
-        if _files_exist(spark, wh.location(name)):
+        if files_exist(spark, wh.location(name)):
             _register_existing(spark, wh, name, columns)
         else:
             _create(spark, wh, name, columns)
@@ -163,13 +163,38 @@ def cluster_by_day(rows: DataFrame, time_col: str = "event_time", shuffle_partit
     return spread.sortWithinPartitions(*cols)
 
 
-def _insert(df: DataFrame, wh: Warehouse, name: str) -> None:
+def batch_days(spark: SparkSession, wh: Warehouse, name: str, batch_id: int) -> set[str]:
+    """Days in which a table has a partition of the batch, from the catalog alone."""
+    shown = spark.sql(f"SHOW PARTITIONS {wh.table(name)} PARTITION (batch_id = {int(batch_id)})").collect()
+    return {row[0].split("/")[0].removeprefix("day=") for row in shown}
+
+
+def empty_days(spark: SparkSession, wh: Warehouse, name: str, batch_id: int, days: set[str]) -> None:
+    """Replace what a batch has in ``days`` by nothing, then forget those partitions.
+
+    Overwriting first keeps the rows away when a later session registers the
+    table's folders again.
+    """
+    fields = [f for f in spark.table(wh.table(name)).schema.fields if f.name not in PARTITION_COLUMNS]
+    nothing = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields) + " FROM range(0)"
+    for day in sorted(days):
+        part = f"PARTITION (day = DATE'{day}', batch_id = {int(batch_id)})"
+        spark.sql(f"INSERT OVERWRITE TABLE {wh.table(name)} {part} {nothing}")
+        spark.sql(f"ALTER TABLE {wh.table(name)} DROP IF EXISTS {part}")
+    spark.catalog.refreshTable(f"{wh.database}.{name}")
+
+
+def _insert(df: DataFrame, wh: Warehouse, name: str, batch_id: int) -> None:
+    """Write a batch's rows in place of all it had before, also in days that it no longer reaches."""
     spark = df.sparkSession
+    before = batch_days(spark, wh, name, batch_id)
+    if before:
+        before -= {r[0].isoformat() for r in df.select("day").distinct().collect() if r[0]}
     target = spark.table(wh.table(name))
     rows = df.select(*[F.col(quote(c)).cast(f.dataType) for c, f in zip(target.columns, target.schema.fields)])
     with table_writes(spark):
         rows.write.insertInto(wh.table(name), overwrite=True)
-    spark.catalog.refreshTable(f"{wh.database}.{name}")
+    empty_days(spark, wh, name, batch_id, before)
 
 
 def append_events(conformed: DataFrame, wh: Warehouse, batch_id: int, names: list[str] | None = None) -> list[str]:
@@ -194,7 +219,7 @@ def append_events(conformed: DataFrame, wh: Warehouse, batch_id: int, names: lis
             out.append(F.lit(batch_id).cast("bigint").alias("batch_id"))
         else:
             out.append(F.try_element_at(F.col("properties"), F.lit(c)).alias(c))
-    _insert(cluster_by_day(conformed.select(*out)), wh, "events")
+    _insert(cluster_by_day(conformed.select(*out)), wh, "events", batch_id)
     return added
 
 
@@ -204,7 +229,7 @@ def append_identifies(conformed: DataFrame, wh: Warehouse, batch_id: int) -> Non
         utc_day(F.col("event_time")).alias("day"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
-    _insert(cluster_by_day(rows), wh, "identifies")
+    _insert(cluster_by_day(rows), wh, "identifies", batch_id)
 
 
 def append_rejects(rejects: DataFrame, wh: Warehouse, batch_id: int) -> None:
@@ -214,14 +239,13 @@ def append_rejects(rejects: DataFrame, wh: Warehouse, batch_id: int) -> None:
         cols.append(F.col(c).cast(t) if c in rejects.columns else F.lit(None).cast(t).alias(c))
     rows = rejects.select(*cols, F.col("day"), F.lit(batch_id).cast("bigint").alias("batch_id"))
     # range partitioning spreads one busy day over several tasks
-    _insert(rows.repartitionByRange("day", "request_id", "shard_id", "sequence_number"), wh, "rejects")
+    _insert(rows.repartitionByRange("day", "request_id", "shard_id", "sequence_number"), wh, "rejects", batch_id)
 
 
-def clear_batch(spark: SparkSession, wh: Warehouse, batch_id: int) -> None:
-    """Drop every partition of one batch from all three tables."""
-    for name in (*TABLES, "rejects"):
-        spark.sql(f"ALTER TABLE {wh.table(name)} DROP IF EXISTS PARTITION (batch_id = {int(batch_id)})")
-        spark.catalog.refreshTable(f"{wh.database}.{name}")
+def clear_batch(spark: SparkSession, wh: Warehouse, batch_id: int, names=(*TABLES, "rejects")) -> None:
+    """Remove all rows of one batch from the named tables."""
+    for name in names:
+        empty_days(spark, wh, name, batch_id, batch_days(spark, wh, name, batch_id))
 
 
 def events_view(events: DataFrame) -> DataFrame:

@@ -20,13 +20,27 @@ from ..functions import web
 from ..functions.timestamps import utc_minute
 from ..operators import ingest
 from ..plans import loading
-from ..plans.warehouse import Warehouse, ensure_tables
-from ..session import checkpoint_dir
+from ..plans.warehouse import Warehouse, ensure_tables, files_exist
+from ..session import shared_dir
 
 
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Checkpoint folder of a named stream, under the shared checkpoint directory."""
-    return posixpath.join(checkpoint_dir(spark), "streams", name)
+    """Checkpoint folder of a named stream: the same one in every session, so that a stream resumes."""
+    return posixpath.join(shared_dir(spark), "streams", name)
+
+
+#: State that each micro-batch of :func:`stream_active_users` writes.
+ACTIVE_USER_UPDATES = (
+    "client_id string, first struct<seq:bigint,u:string,s:string>, ident struct<seq:bigint,v:string>, "
+    "actions bigint, last struct<seq:bigint,action_time:timestamp>, batch_id bigint"
+)
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written so far; no rows when its input was empty."""
+    if not files_exist(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _run(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -114,7 +128,7 @@ def stream_live_counts(stream: DataFrame, output: str, checkpoint: str, availabl
 
 def latest_live_counts(spark: SparkSession, output: str) -> DataFrame:
     """Newest count of every (minute, event_type) from the updates of :func:`stream_live_counts`."""
-    updates = spark.read.parquet(output)
+    updates = read_output(spark, output, "minute timestamp, event_type string, events bigint, batch_id bigint")
     newest = updates.groupBy("minute", "event_type").agg(F.max_by("events", "batch_id").alias("events"))
     return newest.select("minute", "event_type", F.col("events").cast("bigint").alias("events"))
 
@@ -147,7 +161,7 @@ def stream_active_users(stream: DataFrame, output: str, checkpoint: str, availab
 
 def latest_active_users(spark: SparkSession, output: str) -> DataFrame:
     """Final per-client view from the updates written by :func:`stream_active_users`."""
-    updates = spark.read.parquet(output)
+    updates = read_output(spark, output, ACTIVE_USER_UPDATES)
     newest = updates.groupBy("client_id").agg(F.max_by(F.struct("first", "ident", "actions", "last"), "batch_id").alias("r"))
     gen_user = web.base36_id(F.concat(F.col("client_id"), F.lit(":userId")))
     gen_session = web.base36_id(F.concat(F.col("client_id"), F.lit(":sessionId")))
