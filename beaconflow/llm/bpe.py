@@ -31,11 +31,13 @@ from .common import documents, tokenizer_file
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space beside other white space, or the character that marks chunks.
 BESIDE_SPACE = re.compile(r" \s|\s |\0")
+#: A word of Latin letters with or without its space is one piece; most are.
+LETTERS = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 NONE = np.int32(0x7FFFFFFF)
 #: Pieces longer than this, such as long rows of dashes, are merged one by one with a heap.
 MATRIX_WIDTH = 64
 #: A worker process forgets its pieces when it holds so many.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 
 def token_bytes(ranks_file: bytes) -> list[bytes]:
@@ -210,7 +212,7 @@ class Encoder:
 
     def learn(self, chunks: list[str]) -> None:
         """Append the ids of new chunks to the memory."""
-        split = [self.split(c) for c in chunks]
+        split = [[c] if LETTERS(c) else self.split(c) for c in chunks]
         piece = Numbers()
         of = np.fromiter((piece[p] for pieces in split for p in pieces), dtype=np.int64)
         ids, ends, sizes = self.words.encode_pieces([p.encode() for p in piece.new])
@@ -277,10 +279,19 @@ def decode(df: DataFrame, ranks_file: bytes, ids: str = "ids", decoded: str = "d
 
     @F.arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = token_bytes(ranks_file).__getitem__
+        tokens = token_bytes(ranks_file)
+        line, sizes = np.frombuffer(b"".join(tokens), dtype=np.uint8), np.array([len(t) for t in tokens])
+        ends = np.cumsum(sizes)
         for batch in batches:
-            for k in range(0, len(batch), 500):
-                yield pa.array([b"".join(map(token, row.values.tolist())) if row.is_valid else b"" for row in batch[k:k + 500]], pa.binary())
+            for k in range(0, len(batch), 250):
+                rows = batch[k:k + 250]
+                if rows.null_count:
+                    rows = pa.array([r or [] for r in rows.to_pylist()], rows.type)
+                found = rows.flatten().to_numpy()
+                text = take_runs(line, ends[found], sizes[found])
+                row_ends = np.concatenate([[0], np.cumsum(sizes[found])])[rows.offsets.to_numpy() - rows.offsets[0].as_py()]
+                yield pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(rows), [None, pa.py_buffer(row_ends.astype(np.int64)), pa.py_buffer(text)]).cast(pa.binary())
 
     return df.withColumn(decoded, to_bytes(F.col(ids)))
 
