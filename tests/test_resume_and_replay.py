@@ -60,7 +60,8 @@ def test_replaying_a_batch_from_other_records_leaves_only_those(spark, sf001, sc
     found = rows(7)
     assert (found["events"], found["identifies"]) == (expected["event"], expected["identify"]) and rows(8) == other
     # the tables' folders hold no old rows either
-    spark.sql("DROP DATABASE replay_test CASCADE")
+    for name in ("events", "identifies", "rejects"):
+        spark.sql(f"DROP TABLE {wh.table(name)}")
     ensure_tables(spark, wh)
     assert rows(7) == found and rows(8) == other
 
