@@ -37,7 +37,7 @@ NONE = np.int32(0x7FFFFFFF)
 #: Pieces longer than this, such as long rows of dashes, are merged one by one with a heap.
 MATRIX_WIDTH = 64
 #: A worker process forgets its pieces when it holds so many.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def token_bytes(ranks_file: bytes) -> list[bytes]:
@@ -247,7 +247,7 @@ def take_runs(values: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.arange(total[-1] if len(total) else 0) + np.repeat(ends - total, sizes)]
 
 
-def some_texts(values: pa.Array, size: int = 1 << 20) -> Iterator[list[str]]:
+def some_texts(values: pa.Array, size: int = 1 << 19) -> Iterator[list[str]]:
     """The texts in order, in groups of about ``size`` characters; nulls are empty."""
     group, held = [], 0
     for v in values:
