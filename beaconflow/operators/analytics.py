@@ -9,6 +9,7 @@ costs one row per task; ordered work uses :mod:`.sequences`.
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -448,17 +449,37 @@ def approx_clock_skew_quantiles(events: DataFrame, accuracy: int = 10000) -> Dat
 
 
 def approx_top_paths(events: DataFrame, support: float = 0.01, epsilon: float = 0.001) -> DataFrame:
-    """Paths holding at least ``support`` of Pageviews, with their view counts.
+    """Paths holding about ``support`` of Pageviews or more, with estimated view counts.
 
-    Counting is a map-side partial aggregation per path: each task keeps
-    one counter per path it has seen and Spark's hash aggregate spills when
-    that outgrows memory, so memory stays bounded and the counts are exact
-    (well inside the ``epsilon * N`` allowance). Paths under ``support`` are
-    never reported.
+    One pass of a frequent-items sketch, whose size follows from ``epsilon``
+    (the largest error, as a share of all views) and not from the number of
+    paths. No path from ``support`` on is missed, and none below ``support -
+    2 * epsilon`` is reported.
     """
-    del epsilon
+    tracked = math.ceil(4 / epsilon)
+    most = math.ceil(1 / (support - 2 * epsilon))
     views = _pageviews(events).where(F.col("path").isNotNull())
-    counts = views.groupBy("path").agg(F.count(F.lit(1)).alias("views"))
-    n = views.agg(F.count(F.lit(1))).first()[0]
-    floor = math.ceil(support * n) if n else 1
-    return counts.where(F.col("views") >= floor).select("path", F.col("views").cast("double").alias("views_estimate"))
+    sketch = views.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(path, {most}, {tracked})").alias("top"))
+    return sketch.select("n", F.explode("top").alias("found")).where(
+        F.col("found.count") >= F.lit(support - epsilon) * F.col("n")).select(
+        F.col("found.item").alias("path"), F.col("found.count").cast("double").alias("views_estimate"))
+
+
+def session_gap_split(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Visits within each session: a pause longer than ``gap`` begins a new one.
+
+    Rows are first summed up per session and time slot as long as ``gap``. No
+    pause inside a slot can split it, so only slots are put in order, and a
+    session with very many events costs no more than its slots.
+    """
+    micros = gap // timedelta(microseconds=1)
+    slots = events.where(F.col("session_id").isNotNull()).groupBy(
+        "session_id", F.expr(f"(unix_micros(event_time) - pmod(unix_micros(event_time), {micros})) div {micros}").alias("slot")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == PAGEVIEW).alias("pageviews"))
+    in_order = Window.partitionBy("session_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begun = slots.withColumn("begins", F.when(pause <= micros, 0).otherwise(1))
+    return begun.withColumn("visit", F.sum("begins").over(in_order).cast("int")).groupBy("session_id", "visit").agg(
+        F.min("first").alias("start_time"), F.max("last").alias("end_time"),
+        F.sum("events").alias("events"), F.sum("pageviews").alias("pageviews"))

@@ -4,20 +4,20 @@ Each id maps to at most one newer id (its latest identify), so the ids form
 a functional graph: following the map either ends at an id with no mapping
 or enters a cycle. Instead of walking step by step (as many joins as the
 longest chain, or a depth cap that silently truncates), the resolution uses
-pointer doubling: round ``k`` knows where ``2**k`` steps lead, so
-``ceil(log2(N)) + 1`` self-joins cover every chain and cycle exactly.
+pointer doubling: round ``k`` knows where ``2**k`` steps lead, and the rounds
+end when all ids have settled. Their number follows the logarithm of the
+longest chain or cycle, not the number of ids.
 Every round is written to the shared checkpoint folder and read back, which
 cuts both lineage and plan growth between rounds.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir, materialize
+from .analytics import FUNNEL_STEPS, funnel_conversion
 
 
 def identity_links(identifies: DataFrame) -> DataFrame:
@@ -54,30 +54,27 @@ def identity_stitching(identifies: DataFrame) -> DataFrame:
         ids.join(links, "user_id", "left").select("user_id", F.coalesce("next_id", "user_id").alias("to")),
         "identity-step",
     )
-    n = step.count()
-    rounds = max(1, math.ceil(math.log2(max(n, 2))) + 1)
-
-    # jumps[k]: (user_id, to = step^(2^k)(user_id), low = least id among step^0..step^(2^k))
-    jump = step.select("user_id", "to", F.least("user_id", "to").alias("low"))
-    jumps = [jump]
-    for _ in range(rounds):
-        nxt = materialize(jump.alias("a").join(jump.alias("b"), F.col("a.to") == F.col("b.user_id")).select(
-            F.col("a.user_id").alias("user_id"),
-            F.col("b.to").alias("to"),
+    # jump k: where 2^k steps lead, and the least id among those steps. The
+    # canonical id is the least one seen from there, once it is the same for
+    # every id and its next one: then each cycle agrees on its least id, and a
+    # chain's end is a cycle of one.
+    jump = step.select("user_id", F.col("to").alias("next"), "to", F.least("user_id", "to").alias("low"))
+    jumps, settled = [jump], False
+    while not settled:
+        jump = materialize(jump.alias("a").join(jump.alias("b"), F.col("a.to") == F.col("b.user_id")).select(
+            "a.user_id", "a.next", "b.to",
             F.least(F.col("a.low"), F.col("b.low")).alias("low"),
+            F.col("b.low").alias("canonical_id"),
         ), "identity-jump")
-        jumps.append(nxt)
-        jump = nxt
-    # After 2^rounds >= N steps every walk sits on its final cycle (a chain end
-    # is a cycle of one); the least id seen from there is the cycle's least.
-    final = jump.select("user_id", F.col("to").alias("on_cycle"))
-    cycle_low = jump.select(F.col("user_id").alias("on_cycle"), F.col("low").alias("canonical_id"))
-    canon = materialize(final.join(cycle_low, "on_cycle").select("user_id", "canonical_id"), "identity-canon")
+        jumps.append(jump)
+        settled = jump.alias("a").join(jump.alias("b"), F.col("a.next") == F.col("b.user_id")).where(
+            F.col("a.canonical_id") != F.col("b.canonical_id")).isEmpty()
+    canon = jump.select("user_id", "canonical_id")
 
     # hops by binary lifting: first[k](x) = least i < 2^k with step^i(x) = canonical(x)
     first = canon.select("user_id", "canonical_id",
                          F.when(F.col("user_id") == F.col("canonical_id"), F.lit(0)).alias("hops"))
-    for k in range(1, rounds + 1):
+    for k in range(1, len(jumps) + 1):
         half = 1 << (k - 1)
         moved = jumps[k - 1].select("user_id", F.col("to").alias("mid"))
         later = first.select(F.col("user_id").alias("mid"), F.col("hops").alias("later_hops"))
@@ -110,3 +107,14 @@ def stitched_users(events: DataFrame, identities: DataFrame) -> DataFrame:
         F.min("first_event_time").alias("first_event_time"),
         F.max("last_event_time").alias("last_event_time"),
     )
+
+
+def stitched_funnel(events: DataFrame, identities: DataFrame) -> DataFrame:
+    """Persons reaching each funnel step, so that signing in on the way doesn't lose anybody.
+
+    Only the distinct times of funnel events are joined with the identity map.
+    """
+    steps = events.where(F.col("event_type").isin(*FUNNEL_STEPS)).select("user_id", "event_type", "event_time").distinct()
+    persons = steps.join(identities.select("user_id", "canonical_id"), "user_id", "left").select(
+        F.coalesce("canonical_id", "user_id").alias("user_id"), "event_type", "event_time")
+    return funnel_conversion(persons).withColumnRenamed("users", "persons")

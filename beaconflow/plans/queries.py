@@ -579,6 +579,16 @@ def bot_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.bot_traffic_scores(_events(spark, data_dir), _requests(spark, data_dir))
 
 
+def session_gap_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of a site whose browsers never rotate the session cookie."""
+    return analytics.session_gap_split(read_table(spark, data_dir, "site_events"))
+
+
+def stitched_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase funnel by person, over all ids that a person used."""
+    return identity.stitched_funnel(_events(spark, data_dir), identity_stitching(spark, data_dir))
+
+
 def identity_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_stitching(read_table(spark, data_dir, "identifies"))
 
