@@ -33,15 +33,6 @@ def base36_id(key) -> Column:
     return F.lower(F.conv(F.substring(F.md5(_col(key)), 1, 11), 16, 36))
 
 
-# scheme, authority, path, query, fragment of an absolute URL
-_URL_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*):\/\/([^\/?#\\]*)([^?#]*)(\?[^#]*)?(#[\s\S]*)?$"
-_DEFAULT_PORTS = {"http": "80", "https": "443", "ws": "80", "wss": "443", "ftp": "21"}
-
-
-def _url_part(url: Column, i: int) -> Column:
-    return F.regexp_extract(url, _URL_PATTERN, i)
-
-
 def _host_of_authority(authority: Column) -> Column:
     """Host (lower-case, no user info) and port text of an authority."""
     no_user = F.regexp_replace(authority, r"^[\s\S]*@", "")
@@ -50,37 +41,6 @@ def _host_of_authority(authority: Column) -> Column:
     return F.lower(host), port
 
 
-def _percent_encode_path(path: Column) -> Column:
-    """Percent-encode spaces, controls and non-ASCII characters as UTF-8 bytes."""
-    chars = F.split(path, "")
-    encoded = F.transform(
-        chars,
-        lambda c: F.when(
-            c.rlike(r"^[\x21-\x7e]$") & ~c.isin('"', "<", ">", "`", "{", "}"), c
-        ).otherwise(F.regexp_replace(F.hex(F.encode(c, "UTF-8")), "(..)", "%$1")),
-    )
-    return F.array_join(encoded, "")
-
-
-def url_path(url) -> Column:
-    """Path as a browser reports it: no query or fragment, encoded, ``/`` when empty."""
-    u = _col(url)
-    ok = u.rlike(_URL_PATTERN) & (_url_part(u, 2) != "")
-    raw = _url_part(u, 3)
-    return F.when(ok, F.when(raw == "", F.lit("/")).otherwise(_percent_encode_path(raw)))
-
-
-def url_host(url) -> Column:
-    """Host as a browser reports it: lower-case, no user info, non-default port kept."""
-    u = _col(url)
-    ok = u.rlike(_URL_PATTERN) & (_url_part(u, 2) != "")
-    scheme = F.lower(_url_part(u, 1))
-    host, port = _host_of_authority(_url_part(u, 2))
-    default = F.create_map(*[F.lit(x) for kv in _DEFAULT_PORTS.items() for x in kv])[scheme]
-    keep_port = (port != "") & (default.isNull() | (port != default))
-    return F.when(ok & (host != ""), F.when(keep_port, F.concat(host, F.lit(":"), port)).otherwise(host))
-
-
 def referrer_host(referrer) -> Column:
     """Referring site: lower-case host of ``scheme://authority...``, else a label.
 

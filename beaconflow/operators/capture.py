@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import web
 from ..functions.jsonvalues import stringify_properties_json
 from ..functions.timestamps import format_utc_millis
+from ..functions.urls import page_location
 from ..schemas import RESERVED_PROPERTY_KEYS
 from .sequences import carry_forward
 
@@ -52,8 +53,8 @@ def stringify_properties(actions: DataFrame) -> DataFrame:
 def page_context(actions: DataFrame) -> DataFrame:
     return actions.select(
         "client_id", "seq",
-        web.url_path("url").alias("path"),
-        web.url_host("url").alias("host"),
+        page_location("url")["path"].alias("path"),
+        page_location("url")["host"].alias("host"),
         format_utc_millis("action_time").alias("client_event_time"),
     )
 
@@ -156,8 +157,8 @@ def capture_client_actions(actions: DataFrame) -> DataFrame:
         acts.join(users, ["client_id", "seq"])
         .withColumn("_s", F.when(F.col("action") == "track", strings))
         .withColumn("_reserved", F.when(F.col("action") == "track", reserved_key(F.col("properties"))))
-        .withColumn("path", web.url_path("url"))
-        .withColumn("host", web.url_host("url"))
+        .withColumn("path", page_location("url")["path"])
+        .withColumn("host", page_location("url")["host"])
         .withColumn("client_event_time", format_utc_millis("action_time"))
     )
     is_track_call = F.col("action") == "track"

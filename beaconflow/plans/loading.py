@@ -10,8 +10,10 @@ re-running a batch never duplicates rows.
 from __future__ import annotations
 
 import logging
+import posixpath
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import utc_day
@@ -133,6 +135,81 @@ def write_envelope_log(envelopes: DataFrame, log_dir: str) -> None:
     envelopes.select("shard", "envelope").repartition("shard", F.xxhash64("envelope")).write.partitionBy("shard").text(log_dir)
 
 
+def read_envelope_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Lines of a published log with ``shard_id``, ``raw``, ``type``, ``data`` and ``error``."""
+    lines = spark.read.schema("value string, shard string").text(log_dir)
+    envelope = F.from_json("value", "type string, data map<string,string>")
+    return lines.select(
+        F.col("shard").alias("shard_id"), F.col("value").alias("raw"), envelope.alias("envelope"),
+    ).select(
+        "shard_id", "raw", "envelope.type", "envelope.data",
+        F.when(F.col("envelope.data").isNull(), F.lit("bad_json")).alias("error"),
+        F.array().cast("array<string>").alias("non_string_keys"),
+    )
+
+
+def load_published_log(spark: SparkSession, log_dir: str, wh: Warehouse, batch_id: int,
+                       catalog_columns: DataFrame | None = None) -> DataFrame:
+    """Load what :func:`write_envelope_log` wrote; one outcome row per envelope.
+
+    Clocks are judged by the text in the log. Rejects are filed under the day
+    of their server clock, or 1970-01-01 when that can't be read.
+    Columns: ``user_id, outcome, target, event_time, day``.
+    """
+    checkpoint_dir(spark)
+    ensure_tables(spark, wh, catalog_columns)
+    filed = F.coalesce(F.col("server_event_time"), F.timestamp_micros(F.lit(0)))
+    staged = (
+        load.record_outcomes(read_envelope_log(spark, log_dir))
+        .withColumn("approximate_arrival", filed)
+        .withColumn("sequence_number", F.lit(None).cast("bigint"))
+        .checkpoint(eager=True)
+    )
+    write_record_batch(staged, wh, batch_id)
+    user_key = F.when(F.col("type") == "identify", F.lit("prev_user_id")).otherwise(F.lit("user_id"))
+    return staged.select(F.try_element_at("data", user_key).alias("user_id"), "outcome", "target", "event_time", "day")
+
+
+GATEWAY_LINE = """
+    request_id bigint, received_at_micros bigint, httpMethod string, path string, body string,
+    headers struct<origin: string>, requestContext struct<identity: struct<sourceIp: string>>
+"""
+
+
+def read_gateway_log(lines: DataFrame, line: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Calls from a request log of one JSON object a line, and the lines that hold none.
+
+    A line without ``request_id`` or ``received_at_micros`` is no call either.
+    Fields that aren't named in ``GATEWAY_LINE`` are skipped.
+    """
+    call = F.when(F.col(line).rlike(r"^\s*\{[\s\S]*\}\s*\z"), F.from_json(line, GATEWAY_LINE))
+    read = lines.select(F.col(line).alias("line"), call.alias("call"))
+    usable = F.coalesce(F.col("call.request_id").isNotNull() & F.col("call.received_at_micros").isNotNull(), F.lit(False))
+    calls = read.where(usable).select(
+        "call.request_id",
+        F.timestamp_micros("call.received_at_micros").alias("received_at"),
+        F.col("call.httpMethod").alias("http_method"),
+        F.col("call.path").alias("route"),
+        F.col("call.requestContext.identity.sourceIp").alias("source_ip"),
+        F.col("call.headers.origin").alias("origin"),
+        "call.body",
+    )
+    return calls, read.where(~usable).select("line")
+
+
+def load_gateway_log(lines: DataFrame, wh: Warehouse, batch_id: int,
+                     catalog_columns: DataFrame | None = None) -> DataFrame:
+    """Load calls from the gateway's JSON log as :func:`load_requests` does.
+
+    Unreadable lines are written as text to a fresh folder under
+    ``unreadable_lines`` in the warehouse.
+    """
+    calls, unreadable = read_gateway_log(lines)
+    outcomes = load_requests(calls, wh, batch_id, catalog_columns)
+    unreadable.write.text(posixpath.join(wh.root, "unreadable_lines", f"batch-{batch_id}-{uuid.uuid4().hex}"))
+    return outcomes
+
+
 def replay_batch(records: DataFrame, wh: Warehouse, batch_id: int, start, end,
                  catalog_columns: DataFrame | None = None) -> DataFrame:
     """Reload the records that arrived in ``[start, end)`` as batch ``batch_id``.

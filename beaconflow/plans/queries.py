@@ -181,6 +181,15 @@ def publish_envelopes(spark: SparkSession, data_dir: str, shards: int = DEFAULT_
     return staged.select("request_id", "type", "partition_key", "shard", "data")
 
 
+def load_published_log(spark: SparkSession, data_dir: str, batch_id: int = 0, shards: int = DEFAULT_SHARDS) -> DataFrame:
+    """Publish accepted calls to a log, then load the tables from that log alone."""
+    wh = job_warehouse(spark, data_dir, "load_published_log")
+    published = _published(spark, data_dir, shards)
+    log_dir = posixpath.join(wh.root, "envelope_log", f"run-{uuid.uuid4().hex}")
+    loading.write_envelope_log(published.select("shard", ingest.envelope_json(published).alias("envelope")), log_dir)
+    return loading.load_published_log(spark, log_dir, wh, batch_id, _catalog(spark, data_dir))
+
+
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Shard of every partition key of accepted calls, with its call count."""
     return _published(spark, data_dir, shards).groupBy("partition_key", "shard").agg(

@@ -16,8 +16,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from ..schemas import EVENT_BASE_COLUMNS, IDENTIFY_COLUMNS, PARTITION_COLUMNS, T
 from ..session import table_writes, warehouse_dir
 
 TABLES = ("events", "identifies")
+#: Compacted copies of closed days, and the view that shows every event once.
+CLOSED, ALL_EVENTS = "events_closed", "all_events"
 REJECTS_COLUMNS = (
     ("request_id", "bigint"), ("shard_id", "string"), ("sequence_number", "bigint"),
     ("reason", "string"), ("raw", "string"),
@@ -149,6 +151,8 @@ def evolve_schema(spark: SparkSession, wh: Warehouse, names: list[str]) -> list[
         cols = ", ".join(f"{quote(n)} string" for n in added)
         spark.sql(f"ALTER TABLE {wh.table('events')} ADD COLUMNS ({cols})")
         spark.catalog.refreshTable(f"{wh.database}.events")
+        if spark.catalog.tableExists(f"{wh.database}.{ALL_EVENTS}"):
+            show_events(spark, wh, closed_days(spark, wh))
     return added
 
 
@@ -182,6 +186,8 @@ def empty_days(spark: SparkSession, wh: Warehouse, name: str, batch_id: int, day
         spark.sql(f"INSERT OVERWRITE TABLE {wh.table(name)} {part} {nothing}")
         spark.sql(f"ALTER TABLE {wh.table(name)} DROP IF EXISTS {part}")
     spark.catalog.refreshTable(f"{wh.database}.{name}")
+    if name == "events" and days:
+        reopen_days(spark, wh, days)
 
 
 def _insert(df: DataFrame, wh: Warehouse, name: str, batch_id: int) -> None:
@@ -195,6 +201,8 @@ def _insert(df: DataFrame, wh: Warehouse, name: str, batch_id: int) -> None:
     with table_writes(spark):
         rows.write.insertInto(wh.table(name), overwrite=True)
     empty_days(spark, wh, name, batch_id, before)
+    if name == "events":
+        reopen_days(spark, wh, batch_days(spark, wh, name, batch_id))
 
 
 def append_events(conformed: DataFrame, wh: Warehouse, batch_id: int, names: list[str] | None = None) -> list[str]:
@@ -281,55 +289,77 @@ def scan_time_range(events: DataFrame, start, end) -> DataFrame:
     return events_view(rows)
 
 
-def _partition_values(spark: SparkSession, wh: Warehouse, name: str) -> list[tuple]:
-    """``(day, batch_id)`` of every partition, from the catalog (metadata only)."""
-    out = []
-    for row in spark.sql(f"SHOW PARTITIONS {wh.table(name)}").collect():
-        spec = dict(part.split("=", 1) for part in row[0].split("/"))
-        out.append((spec["day"], int(spec["batch_id"])))
-    return out
-
-
-def compact_days(spark: SparkSession, wh: Warehouse, run_id: str | None = None, cutoff=None, name: str = "events",
-                 target_rows_per_file: int = 5_000_000) -> DataFrame:
-    """Rewrite the closed days (``day < cutoff``) of a table into fewer, time-sorted files.
-
-    Closed partitions are written to a new folder (``<table>_compacted/<run_id>``,
-    a fresh id by default),
-    range-partitioned on ``(day, batch_id, event_time)`` so that a busy day is
-    spread over several tasks, then each partition is repointed to its new
-    folder with ``ALTER TABLE ... PARTITION ... SET LOCATION``: a reader sees a
-    partition either before or after the swap, never missing or doubled.
-    Rows are unchanged, duplicates included; the previous files are left in
-    place for the retention policy to remove.
-
-    Returns one row per day: ``day, rows, rewritten``.
+def closed_days(spark: SparkSession, wh: Warehouse) -> set[str]:
+    """Days that have a compacted copy."""
+    if not spark.catalog.tableExists(f"{wh.database}.{CLOSED}"):
+        return set()
+    return {row[0].removeprefix("day=") for row in spark.sql(f"SHOW PARTITIONS {wh.table(CLOSED)}").collect()}
+
+
+def show_events(spark: SparkSession, wh: Warehouse, closed: set[str]) -> None:
+    """Point the readers' view at the compacted copies of ``closed`` days and the loader's rows of all others.
+
+    Replacing the view is one step, so no reader misses a day or sees it twice.
     """
-    table = spark.table(wh.table(name))
+    columns = table_columns(spark, wh, "events")
+    names = ", ".join(map(quote, columns))
+    query = f"SELECT {names} FROM {wh.table('events')}"
+    if closed:
+        have = {c.lower() for c in table_columns(spark, wh, CLOSED)}
+        copied = ", ".join(quote(c) if c.lower() in have else f"CAST(NULL AS string) AS {quote(c)}" for c in columns)
+        days = ", ".join(f"DATE'{day}'" for day in sorted(closed))
+        query = f"SELECT {copied} FROM {wh.table(CLOSED)} WHERE day IN ({days}) UNION ALL {query} WHERE day NOT IN ({days})"
+    spark.sql(f"CREATE OR REPLACE VIEW {wh.table(ALL_EVENTS)} AS {query}")
+
+
+def reopen_days(spark: SparkSession, wh: Warehouse, days: set[str]) -> None:
+    """Let readers see the loader's rows again for days that changed after their compaction."""
+    closed = closed_days(spark, wh)
+    if changed := closed & days:
+        show_events(spark, wh, closed - changed)
+        parts = ", ".join(f"PARTITION (day = DATE'{day}')" for day in sorted(changed))
+        spark.sql(f"ALTER TABLE {wh.table(CLOSED)} DROP IF EXISTS {parts}")
+
+
+def compact_days(spark: SparkSession, wh: Warehouse, cutoff=None, target_rows_per_file: int = 5_000_000) -> DataFrame:
+    """Copy the closed days (``day < cutoff``) of ``events`` into few files in order of time.
+
+    The loader's table keeps a folder for each day and batch, which makes
+    replays exact but leaves many small files. The copy is partitioned by day
+    alone, and readers of the view ``all_events`` get it instead. A day that
+    has a copy is not copied again until a load changes it. Rows stay as they
+    are, duplicates included, and nothing is deleted.
+
+    Returns one row per day of the view: ``day, rows, rewritten``.
+    """
+    table = spark.table(wh.table("events"))
     if cutoff is None:
         cutoff = table.agg(F.max("day")).first()[0]
-    if cutoff is None:
-        return spark.createDataFrame([], "day date, rows bigint, rewritten boolean")
-    closed = table.where(F.col("day") < F.lit(cutoff))
-    n_rows = closed.count()
-    if n_rows:
-        target = posixpath.join(wh.root, f"{name}_compacted", run_id or f"run-{uuid.uuid4().hex}")
-        files = max(1, -(-n_rows // target_rows_per_file))
-        cols = [F.col("day"), F.col("batch_id"), F.col("event_time")]
-        (closed.repartitionByRange(files, *cols).sortWithinPartitions(*cols)
-         .write.partitionBy("day", "batch_id").parquet(target))
-        statements = [
-            f"ALTER TABLE {wh.table(name)} PARTITION (day = DATE'{day}', batch_id = {batch}) "
-            f"SET LOCATION '{posixpath.join(target, f'day={day}', f'batch_id={batch}')}'"
-            for day, batch in _partition_values(spark, wh, name) if day < str(cutoff)
-        ]
-        # each swap is an independent catalog update; run a few at a time
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(spark.sql, statements))
-        spark.catalog.refreshTable(f"{wh.database}.{name}")
-    after = spark.table(wh.table(name))
-    return after.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).withColumn(
-        "rewritten", F.col("day") < F.lit(cutoff))
+    done = closed_days(spark, wh)
+    rows = table.where(F.col("day") < F.lit(cutoff).cast("date"))
+    if done:
+        rows = rows.where(~F.col("day").isin([date.fromisoformat(day) for day in done]))
+    counts = {r["day"].isoformat(): r["count"] for r in rows.groupBy("day").count().collect()}
+    if counts:
+        target = posixpath.join(wh.root, f"{CLOSED}_files", f"run-{uuid.uuid4().hex}")
+        files = -(-sum(counts.values()) // target_rows_per_file)
+        with table_writes(spark):
+            cluster_by_day(rows, shuffle_partitions=files).write.partitionBy("day").parquet(target)
+        fields = [f for f in table.schema.fields if f.name != "day"]
+        if spark.catalog.tableExists(f"{wh.database}.{CLOSED}"):
+            have = {c.lower() for c in table_columns(spark, wh, CLOSED)}
+            if new := ", ".join(f"{quote(f.name)} string" for f in fields if f.name.lower() not in have):
+                spark.sql(f"ALTER TABLE {wh.table(CLOSED)} ADD COLUMNS ({new})")
+        else:
+            ddl = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields)
+            spark.sql(f"CREATE TABLE {wh.table(CLOSED)} ({ddl}, day date) USING parquet PARTITIONED BY (day) "
+                      f"LOCATION '{wh.location(CLOSED)}'")
+        parts = " ".join(f"PARTITION (day = DATE'{day}') LOCATION '{posixpath.join(target, f'day={day}')}'" for day in sorted(counts))
+        spark.sql(f"ALTER TABLE {wh.table(CLOSED)} ADD {parts}")
+        spark.catalog.refreshTable(f"{wh.database}.{CLOSED}")
+    show_events(spark, wh, done | set(counts))
+    return spark.table(wh.table(ALL_EVENTS)).groupBy("day").agg(F.count(F.lit(1)).alias("rows")).withColumn(
+        "rewritten", F.coalesce(F.col("day") < F.lit(cutoff).cast("date"), F.lit(False)))
 
 
 def load_table_rows(rows: DataFrame, wh: Warehouse, name: str = "events") -> None:
@@ -344,3 +374,5 @@ def load_table_rows(rows: DataFrame, wh: Warehouse, name: str = "events") -> Non
     with table_writes(spark):
         spread.write.insertInto(wh.table(name), overwrite=True)
     spark.catalog.refreshTable(f"{wh.database}.{name}")
+    if name == "events":
+        reopen_days(spark, wh, closed_days(spark, wh))
