@@ -23,10 +23,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .bpe import PATTERN, some_texts, token_bytes
+from .bpe import BESIDE_SPACE, LETTERS, PATTERN, some_texts, token_bytes
 from .common import documents, tokenizer_file, with_fields
 
-#: A worker process forgets its pieces when it holds so many.
+#: A task forgets its words when it holds so many.
 REMEMBERED = 300_000
 
 
@@ -81,11 +81,14 @@ def count_tokens(df: DataFrame, ranks_file: bytes, text: str = "text") -> DataFr
             for texts in some_texts(batch):
                 if len(known) > REMEMBERED:
                     known.clear()
-                pieces = [split(t) for t in texts]
-                new = {p.encode(): p for some in pieces for p in some if p not in known}
-                known.update((new[b], c) for b, c in count_pieces(list(new), scores).items())
-                for some in pieces:
-                    counts = [known[p] for p in some]
+                chunks = [split(t) if BESIDE_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
+                new = {c: [c] if LETTERS(c) else split(c) for some in chunks for c in some if c not in known}
+                counted = count_pieces([p.encode() for pieces in new.values() for p in pieces], scores)
+                for chunk, pieces in new.items():
+                    each = [counted[p.encode()] for p in pieces]
+                    known[chunk] = sum(c[0] for c in each), math.fsum(c[1] for c in each)
+                for some in chunks:
+                    counts = [known[c] for c in some]
                     out.append({"n_tokens": sum(c[0] for c in counts), "log_probability": math.fsum(c[1] for c in counts)})
             yield pa.array(out, kind)
 
