@@ -1,14 +1,17 @@
 """Near-duplicate embeddings by range search in a robust-pruned flat graph.
 
 1. A bounded sample of the vectors gives cluster centres. Every vector belongs
-   to the shards of its nearest centres, so shards overlap.
+   to the shards of its nearest centres, so shards overlap. How many it
+   belongs to follows from pairs made up at the lowest linked cosine: nearly
+   all of them have to share a shard.
 2. In each shard a pruned neighbour graph is built (``vector_graph``).
 3. The adjacency lists that a vector got in its shards are united.
 4. In each shard every vector searches the united graph from the medoid and
    goes on through all vectors within range. What is found is verified by the
    cosine in double precision.
-5. An audit compares a bounded set of vectors with all others. If too few
-   links were found, everything runs again with more overlap.
+5. An audit compares vectors with no, few and many found links with all
+   others. If the average vector lacks too many of its links, everything runs
+   again with more overlap.
 
 A pair that shares several shards counts in the first of them alone, so tasks
 return counts and connecting edges, never all pairs. Shards of many vectors
@@ -36,8 +39,12 @@ from . import vector_graph
 from .links import BLOCK, components, groups
 
 SHARD = 1000
-#: Bounds of what the driver holds: sampled vectors, centres, and vectors of the audit.
-SAMPLE, MOST_CENTRES, AUDITED = 20_000, 2048, 200
+#: Bounds of what the driver holds: sampled vectors, centres, and audited vectors with no, few and many links each.
+SAMPLE, MOST_CENTRES, AUDITED = 20_000, 2048, 500
+#: Vectors with up to so many links have few; the audit also averages over them alone.
+FEW = 10
+#: Share of pairs at the lowest linked cosine that have to meet in some shard.
+MEETING = 0.99
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -75,6 +82,31 @@ def centres(vectors: np.ndarray, k: int, rounds: int = 4) -> np.ndarray:
     return found
 
 
+def enough_overlap(vectors: np.ndarray, middle: np.ndarray, least: float) -> int:
+    """In how many shards every vector has to be so that ``MEETING`` of the pairs at cosine ``least`` share one."""
+    away = np.random.default_rng(6).normal(size=vectors.shape)
+    away -= (away * vectors).sum(1, keepdims=True) * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
+    places = lambda x: (-(x @ middle.T)).argsort(1).argsort(1)
+    first_common = np.maximum(places(vectors), places(least * vectors + np.sqrt(max(1 - least ** 2, 0)) * away)).min(1)
+    return int(np.quantile(first_common, MEETING, method="higher")) + 1
+
+
+def choose_shards(vectors: np.ndarray, n: int, least: float, overlap: int) -> tuple[np.ndarray, int]:
+    """Centres for ``n`` vectors, and in how many shards each vector has to be, ``overlap`` or more.
+
+    A fifth of ``vectors`` has no part in the centres, as those lie closer to
+    what they were made from than to other vectors; it tells the overlap.
+    """
+    apart = len(vectors) // 5
+    while True:
+        middle = centres(vectors[apart:], min(max(n * overlap // SHARD, 1), MOST_CENTRES, len(vectors) - apart))
+        enough = enough_overlap(vectors[:apart] if apart else vectors, middle, least)
+        if enough <= overlap:
+            return middle, min(overlap, len(middle))
+        overlap = enough
+
+
 def deal(vectors: DataFrame, middle: np.ndarray, overlap: int) -> DataFrame:
     """Every vector once for each cell of its shards: ``shard``, ``cell``, ``block``, ``blocks``, ``shards``."""
 
@@ -163,31 +195,41 @@ def find(ids: np.ndarray, vectors: np.ndarray, near: pa.ListArray, least: float)
 
 
 def audit(vectors: DataFrame, counts: DataFrame, least: float) -> float:
-    """Share of the links of ``AUDITED`` vectors that were found, by comparing those with all others."""
-    chosen = vectors.orderBy(F.xxhash64(F.lit(3), "id"), "id").limit(AUDITED)
-    told = chosen.join(counts, "id", "left").select("id", "vector", F.coalesce("n_links", F.lit(0)).alias("n_links")).toArrow()
-    some = matrix(told["vector"])
+    """Share of its links that was found for the average vector that has any, or few if that is less.
+
+    Up to ``AUDITED`` vectors each with no, few and many found links are
+    compared with all others, and stand for all vectors of their kind.
+    """
+    links = F.coalesce("n_links", F.lit(0))
+    kind = F.when(links == 0, 0).when(links <= FEW, 1).otherwise(2)
+    told = materialize(vectors.select("id").join(counts, "id", "left").select("id", links.alias("n_links"), kind.alias("kind")), "audited")
+    sizes = {r["kind"]: r["count"] for r in told.groupBy("kind").count().collect()}
+    chosen = [told.where(F.col("kind") == k).orderBy(F.xxhash64(F.lit(3), "id"), "id").limit(AUDITED) for k in range(3)]
+    chosen = vectors.join(F.broadcast(chosen[0].unionAll(chosen[1]).unionAll(chosen[2])), "id").toArrow()
+    some, kinds, found = matrix(chosen["vector"]), chosen["kind"].to_numpy(), chosen["n_links"].to_numpy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(some), dtype=np.int64)
         for batch in batches:
-            if batch.num_rows:
-                total += (matrix(batch["vector"]) @ some.T >= least).sum(0)
+            for k in range(0, batch.num_rows, 2000):
+                total += (matrix(batch["vector"].slice(k, 2000)) @ some.T >= least).sum(0)
         yield pa.RecordBatch.from_pydict({"n": pa.array([total.tolist()], pa.list_(pa.int64()))})
 
     total = np.full(len(some), -1)  # each meets itself
     for r in vectors.select("vector").mapInArrow(run, "n array<bigint>").toLocalIterator():
         total += r["n"]
-    return float(np.minimum(total, told["n_links"].to_numpy()).sum() / total.sum()) if total.sum() else 1.0
+    weight = np.array([sizes.get(k, 0) for k in range(3)])[kinds] / np.bincount(kinds, minlength=3)[kinds]
+    share = np.minimum(found, total) / np.maximum(total, 1)
+    linked = [total > 0, (total > 0) & (total <= FEW)]
+    return min((float(np.average(share[x], weights=weight[x])) for x in linked if x.any()), default=1.0)
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.95, recall: float = 0.95, overlap: int = 2) -> DataFrame:
     """``id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (``id``, ``vector``)."""
     rows = materialize(usable(vectors), "vectors")
     n = rows.count()
-    k = min(max(n * overlap // SHARD, 1), MOST_CENTRES)
-    middle = centres(sample(rows, SAMPLE, 1), min(k, n, SAMPLE)) if n else np.zeros((0, 1))
-    overlap = min(overlap, max(len(middle), 1))
+    if n:
+        middle, overlap = choose_shards(sample(rows, SAMPLE, 1), n, least, overlap)
     while n:
         dealt = deal(rows, middle, overlap)
         found = materialize(search_graph(dealt, build_graph(dealt), least), "vector-links")

@@ -6,7 +6,7 @@ import numpy as np
 
 import corpus_pipeline
 from beaconflow.llm.links import components
-from beaconflow.llm.similar_vectors import similar_vectors
+from beaconflow.llm.similar_vectors import audit, choose_shards, similar_vectors
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -35,6 +35,30 @@ def test_vectors_equal_all_pairs(spark):
     assert similar_vectors(spark.createDataFrame([], "id bigint, vector array<float>")).count() == 0
 
 
+def test_audit_sees_lost_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(8)
+    pairs = rng.normal(size=(300, 32)).repeat(2, axis=0)
+    vectors = np.vstack([pairs, np.tile(rng.normal(size=32), (900, 1))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, vector array<double>")
+    counts = [(i, 899) for i in range(600, 1500)]
+    found = lambda some: audit(table, spark.createDataFrame(counts + some, "id bigint, n_links bigint"), 0.95)
+    assert found([(i, 1) for i in range(600)]) == 1
+    assert found([(i, 1) for i in range(300)]) < 0.7
+    assert found([]) == 0
+
+
+def test_pairs_at_the_lowest_cosine_share_a_shard_at_any_size():
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    drawn, a = unit(rng.normal(size=(6000, 64))), unit(rng.normal(size=(2000, 64)))
+    away = rng.normal(size=a.shape)
+    b = 0.95 * a + np.sqrt(1 - 0.95 ** 2) * unit(away - (away * a).sum(1, keepdims=True) * a)
+    for n in (20_000, 200_000):
+        middle, overlap = choose_shards(drawn, n, 0.95, 2)
+        near = [np.argsort(-(x @ middle.T), axis=1)[:, :overlap] for x in (a, b)]
+        assert (near[0][:, :, None] == near[1][:, None]).any((1, 2)).mean() >= 0.97
+
+
 def test_pipeline_keeps_document_columns_until_the_last_stage(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     columns, left = docs.columns, docs.count()
