@@ -27,22 +27,29 @@ from .common import documents, with_fields
 #: Phrases that count wherever their words stand one after another, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Label, keyword, and the names that a license goes by in running text, as patterns over words.
+#: Label, a keyword that every match contains, and the names that a license goes by in running text, as patterns over words.
 #: Rules further up have priority over those further down.
 NAMES = (
-    ("agpl-3", "affero", r"(?:gnu )?affero general public license(?: agpl)?(?: v(?:ersion)?)? ?3|agpl(?: v| )?3"),
+    ("agpl-3", "affero", r"(?:gnu )?affero general public license(?: agpl)?(?: v(?:ersion)?)? ?3"),
     ("agpl", "affero", r"(?:gnu )?affero general public license"),
+    ("agpl-3", "agpl", r"(?:gnu )?agpl ?(?:v(?:ersion)?)? ?3(?: 0)?"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
     ("lgpl-3", "lesser", r"(?:gnu )?lesser general public license(?: lgpl)?(?: v(?:ersion)?)? ?3"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license(?: lgpl)?(?: v(?:ersion)?)? ?2 1"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
     ("lgpl-2", "library general", r"(?:gnu )?library general public license"),
-    ("lgpl", "lgpl", r"lgpl(?: ?v? ?[23](?: [01])?)?"),
+    ("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?(?:v(?:ersion)?)? ?3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:v(?:ersion)?)? ?2 1"),
+    ("lgpl-2", "lgpl", r"(?:gnu )?lgpl ?(?:v(?:ersion)?)? ?2(?: 0)?"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
     ("gpl-3", "general public", r"(?:gnu )?general public license(?: gpl)?(?: v(?:ersion)?)? ?3"),
     ("gpl-2", "general public", r"(?:gnu )?general public license(?: gpl)?(?: v(?:ersion)?)? ?2"),
     ("gpl-1", "general public", r"(?:gnu )?general public license(?: gpl)?(?: v(?:ersion)?)? ?1"),
     ("gpl", "general public", r"(?:gnu )?general public license"),
-    ("gpl-3", "gpl", r"gpl ?v?(?:ersion )? ?3"),
-    ("gpl-2", "gpl", r"gpl ?v?(?:ersion )? ?2"),
+    ("gpl-3", "gpl", r"(?:gnu )?gpl ?(?:v(?:ersion)?)? ?3(?: 0)?"),
+    ("gpl-2", "gpl", r"(?:gnu )?gpl ?(?:v(?:ersion)?)? ?2(?: 0)?"),
+    ("gpl-1", "gpl", r"(?:gnu )?gpl ?(?:v(?:ersion)?)? ?1(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation license(?: version 1 [123])?"),
     ("apache-2", "apache", r"apache(?: software)? license(?: v(?:ersion)?)? ?2(?: 0)?"),
     ("apache-2", "apache", r"apache 2(?: 0)?(?: license)?"),
@@ -73,7 +80,8 @@ NAMES = (
     ("artistic", "artistic", r"(?:perl )?artistic license"),
     ("boost", "boost", r"boost software license(?: version 1(?: 0)?)?"),
     ("zlib", "zlib", r"zlib(?: libpng)? license"),
-    ("python", "python", r"(?:python software foundation|psf|python) license(?: version 2)?"),
+    ("python", "python", r"python(?: software foundation)? license(?: version 2)?"),
+    ("python", "psf license", r"psf license(?: version 2)?"),
     ("openssl", "openssl", r"openssl license"),
     ("php", "php", r"php license(?: version 3(?: 01?)?)?"),
     ("postgresql", "postgresql", r"postgresql license"),
@@ -81,16 +89,99 @@ NAMES = (
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("ofl", "open font", r"(?:sil )?open font license(?: version)?(?: 1 [01])?"),
-    ("odbl", "open database", r"open database license|odbl"),
+    ("odbl", "open database", r"open database license"),
+    ("odbl", "odbl", r"odbl"),
     ("odc-by", "open data commons", r"open data commons attribution license"),
     ("pddl", "open data commons", r"open data commons public domain dedication(?: and)?(?: license)?"),
     ("bsl", "business source", r"business source license(?: 1 1)?"),
     ("sspl", "server side public", r"server side public license(?: v(?:ersion)?)?(?: ?1)?"),
     ("elastic", "elastic", r"elastic license(?: 2(?: 0)?)?"),
-    ("openrail", "openrail", r"(?:bigscience |creativeml )?open ?rail(?: m)?(?: license)?"),
+    ("openrail", "openrail", r"(?:bigscience |creativeml )?openrail(?: m)?(?: license)?"),
+    ("openrail", "open rail", r"(?:bigscience |creativeml )?open rail(?: m)?(?: license)?"),
     ("llama", "llama", r"llama(?: \d)* community license"),
     ("public-domain", "public domain", r"(?:dedicated to|released into|placed in|is in) the public domain"),
     ("proprietary", "all rights reserved", r"all rights reserved"),
+    ("afl-3", "academic free", r"academic free license(?: v(?:ersion)?)? ?3(?: 0)?"),
+    ("afl", "academic free", r"academic free license"),
+    ("osl-3", "open software", r"open software license(?: v(?:ersion)?)? ?3(?: 0)?"),
+    ("osl", "open software", r"open software license"),
+    ("ecl-2", "educational community", r"educational community license(?: v(?:ersion)?)? ?2(?: 0)?"),
+    ("ecl", "educational community", r"educational community license"),
+    ("ms-pl", "microsoft public", r"microsoft public license(?: ms pl)?"),
+    ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal license(?: ms rl)?"),
+    ("apsl-2", "apple public", r"apple public source license(?: v(?:ersion)?)? ?2(?: 0)?"),
+    ("apsl", "apple public", r"apple public source license"),
+    ("ipl", "ibm public", r"ibm public license(?: version 1 0)?"),
+    ("npl", "netscape public", r"netscape public license(?: version 1 [01])?"),
+    ("spl", "sun public", r"sun public license(?: version 1 0)?"),
+    ("qpl", "q public", r"q public license(?: version 1 0)?"),
+    ("lppl", "latex project", r"latex project public license(?: version 1 [0-3])?"),
+    ("lppl", "lppl", r"lppl"),
+    ("zpl", "zope public", r"zope public license(?: version [12] [01])?"),
+    ("cecill-b", "cecill b", r"cecill b(?: licen[sc]e)?"),
+    ("cecill-c", "cecill c", r"cecill c(?: licen[sc]e)?"),
+    ("cecill", "cecill", r"cecill(?: free software)?(?: licen[sc]e)?(?: agreement)?"),
+    ("upl", "universal permissive", r"universal permissive license(?: v(?:ersion)? ?1 0)?"),
+    ("mulan-psl-2", "mulan psl", r"mulan psl ?v2"),
+    ("mulan-psl-2", "mulan permissive", r"mulan permissive software license ?v(?:ersion )?2"),
+    ("blueoak", "blue oak", r"blue oak model license(?: 1 0 0)?"),
+    ("parity", "parity public", r"parity public license(?: [67] 0 0)?"),
+    ("polyform-nc", "polyform noncommercial", r"polyform noncommercial license(?: 1 0 0)?"),
+    ("polyform-sb", "polyform small", r"polyform small business license(?: 1 0 0)?"),
+    ("polyform-shield", "polyform shield", r"polyform shield license(?: 1 0 0)?"),
+    ("cpal", "common public attribution", r"common public attribution license(?: version 1 0)?"),
+    ("rpl", "reciprocal public", r"reciprocal public license(?: 1 [15])?"),
+    ("sleepycat", "sleepycat", r"sleepycat(?: public)? license"),
+    ("watcom", "watcom", r"sybase open watcom public license(?: version 1 0)?"),
+    ("vim", "vim license", r"vim license"),
+    ("ruby", "ruby license", r"ruby license"),
+    ("json", "json license", r"json license"),
+    ("curl", "curl license", r"curl license"),
+    ("libpng", "libpng", r"libpng license(?: version 2)?"),
+    ("libtiff", "libtiff", r"libtiff license"),
+    ("imagemagick", "imagemagick", r"imagemagick license"),
+    ("freetype", "freetype", r"freetype(?: project)? license"),
+    ("ijg", "independent jpeg", r"independent jpeg group license"),
+    ("icu", "icu license", r"icu license"),
+    ("unicode", "unicode", r"unicode license(?: v3)?"),
+    ("w3c", "w3c", r"w3c software(?: notice)?(?: and)?(?: document)? license"),
+    ("x11", "x11 license", r"x11 license"),
+    ("hpnd", "historical permission", r"historical permission notice and disclaimer"),
+    ("beerware", "beer ware", r"beer ware license"),
+    ("beerware", "beerware", r"beerware(?: license)?"),
+    ("commons-clause", "commons clause", r"commons clause(?: license condition)?"),
+    ("fal", "free art", r"free art license(?: 1 [0-3])?"),
+    ("ogl-uk", "open government", r"open government licen[sc]e(?: v(?:ersion)?)?(?: ?[123](?: 0)?)?"),
+    ("etalab-2", "etalab", r"etalab open licen[sc]e(?: 2 0)?"),
+    ("dl-de-by-2", "datenlizenz", r"datenlizenz deutschland namensnennung(?: version)? 2 0"),
+    ("dl-de-zero-2", "datenlizenz", r"datenlizenz deutschland zero(?: version)? 2 0"),
+    ("cdla-permissive", "community data", r"community data license agreement permissive(?: version [12] 0)?"),
+    ("cdla-sharing", "community data", r"community data license agreement sharing(?: version 1 0)?"),
+    ("gemma", "gemma terms", r"gemma terms of use"),
+    ("cern-ohl", "cern open hardware", r"cern open hardware licen[sc]e(?: version [12])?"),
+    ("solderpad", "solderpad", r"solderpad hardware licen[sc]e"),
+    ("ogl", "open game", r"open game license(?: version 1 0a?)?"),
+)
+
+#: Label, keyword, and sentences from the licenses themselves and from the notices they ask for.
+NOTICES = (
+    ("agpl-3", "affero", r"affero general public license as published by the free software foundation(?: inc)?(?: either)? version 3"),
+    ("lgpl-3", "lesser", r"lesser general public license as published by the free software foundation(?: inc)?(?: either)? version 3"),
+    ("lgpl-2.1", "lesser", r"lesser general public license as published by the free software foundation(?: inc)?(?: either)? version 2 1"),
+    ("lgpl-2", "library general", r"library general public license as published by the free software foundation(?: inc)?(?: either)? version 2"),
+    ("gpl-3", "general public", r"gnu general public license as published by the free software foundation(?: inc)?(?: either)? version 3"),
+    ("gpl-2", "general public", r"gnu general public license as published by the free software foundation(?: inc)?(?: either)? version 2"),
+    ("mpl-2", "source code form", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("bsd-4", "advertising materials", r"all advertising materials mentioning features or use of this software must display"),
+    ("bsd-3", "endorse or promote", r"endorse or promote products derived from this software without specific prior written permission"),
+    ("zlib", "held liable for", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("boost", "person or organization", r"to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("isc", "permission to use copy", r"permission to use copy modify and distribute this software for any purpose with or without fee"),
+    ("postgresql", "permission to use copy", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "do what the", r"do what the fuck you want to public license"),
+    ("cc0", "waived all", r"waived all copyright and related or neighboring rights"),
+    ("json", "for good not evil", r"the software shall be used for good not evil"),
 )
 
 #: The parts that follow "by" in Creative Commons licenses, with their long names.
@@ -100,7 +191,9 @@ CC_PARTS = {"": "", "-nc-nd": " non ?commercial no ?deriv(?:ative|ativ)e?s?(?: w
 #: Identifiers that stand after "SPDX-License-Identifier:", as they read once reduced to words.
 SPDX = ("agpl-3.0", "lgpl-3.0", "lgpl-2.1", "gpl-3.0", "gpl-2.0", "apache-2.0", "mit-0", "mit", "bsd-4-clause", "bsd-3-clause",
         "bsd-2-clause", "0bsd", "isc", "mpl-2.0", "mpl-1.1", "epl-2.0", "epl-1.0", "cddl-1.0", "eupl-1.2", "artistic-2.0", "bsl-1.0",
-        "zlib", "python-2.0", "postgresql", "ncsa", "wtfpl", "unlicense", "ofl-1.1", "odbl-1.0", "pddl-1.0", "cc0-1.0")
+        "zlib", "python-2.0", "postgresql", "ncsa", "wtfpl", "unlicense", "ofl-1.1", "odbl-1.0", "pddl-1.0", "cc0-1.0",
+        "lgpl-2.0", "gpl-1.0", "apache-1.1", "afl-3.0", "osl-3.0", "ecl-2.0", "ms-pl", "ms-rl", "apsl-2.0", "upl", "x11", "hpnd",
+        "vim", "ruby", "json", "curl", "beerware", "cc-by-nc-nd", "cc-by-nc-sa", "cc-by-nc", "cc-by-nd", "cc-by-sa", "cc-by")
 
 
 @dataclass(frozen=True)
@@ -115,13 +208,17 @@ class Rule:
 def rules() -> tuple[Rule, ...]:
     """All rules, those with priority first.
 
-    Declarations ("licensed under ...") come before links, and those before
+    Notices and declarations ("licensed under ...") come before links, and those before
     plain mentions of the same names.
     """
     whole = lambda p: re.compile(rf"(?<= )(?:{p})(?= )")
     stated = r"(?:licen[sc]ed|released|distributed|available|published|provided|covered) (?:under|by)(?: the)?(?: terms of)?(?: the)?"
-    cc = [(f"cc-by{k}", "creative", rf"(?:creative commons )?attribution{long}(?: \d 0)?(?: international| unported)?(?: licen[sc]e)?")
+    cc = [(f"cc-by{k}", "creative", rf"creative commons attribution{long}(?: \d \d)?(?: international| unported)?(?: licen[sc]e)?")
           for k, long in sorted(CC_PARTS.items(), key=lambda p: -len(p[0]))]
+    # without "Creative Commons", the word alone isn't a license yet
+    cc += [(f"cc-by{k}", "attribution", rf"attribution{long}(?: \d \d)?(?: international| unported)?(?: licen[sc]e)?")
+           for k, long in sorted(CC_PARTS.items(), key=lambda p: -len(p[0])) if k]
+    cc += [("cc-by", "attribution", r"attribution \d \d (?:international|unported)(?: licen[sc]e)?")]
     cc += [(f"cc-by{k}", "cc by", rf"cc by{k.replace('-', ' ')}(?: \d(?: \d)?)?") for k in sorted(CC_PARTS, key=lambda k: -len(k))]
     cc += [("cc0", "cc0", r"cc0(?: 1(?: 0)?)?(?: universal)?"), ("cc0", "creative", r"creative commons (?:zero|0)"),
            ("cc", "creative", r"creative commons(?: public)? licen[sc]e")]
@@ -134,6 +231,7 @@ def rules() -> tuple[Rule, ...]:
     spdx = [(i.removesuffix(".0").removesuffix("-clause"), "spdx", "spdx license identifier " + re.sub(r"[-.]", " ", i)) for i in SPDX]
     return tuple(
         [Rule(label, key, whole(p), 1.0) for label, key, p in spdx]
+        + [Rule(label, key, whole(p), 0.95) for label, key, p in NOTICES]
         + [Rule(label, key, whole(f"{stated} (?:an? )?(?:{p})"), 0.95) for label, key, p in named if label != "proprietary"]
         + [Rule(label, key, whole(p), 0.8) for label, key, p in links]
         + [Rule(label, key, whole(p), 0.6) for label, key, p in named])

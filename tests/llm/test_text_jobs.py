@@ -131,6 +131,15 @@ def test_unigram_counts_equal_a_cut_without_a_trie():
     ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
     ("under the GNU Lesser General Public License, version 2.1", "lgpl-2.1"),
     ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3"),
+    ("licensed under the AGPL-3.0", "agpl-3"),
+    ("released under the GPL", "gpl"),
+    ("GPLv2 or later", "gpl-2"),
+    ("The map data is ODbL.", "odbl"),
+    ("under the PSF license", "python"),
+    ("a BigScience Open RAIL-M license", "openrail"),
+    ("Attribution-ShareAlike 4.0 International", "cc-by-sa"),
+    ("under the GNU General Public License as published by the Free Software Foundation, either version 3", "gpl-3"),
+    ("an attribution to the creative team", ""),
     ("He committed to the apache helicopter", ""),
     (None, ""), ("", ""),
 ])
@@ -138,6 +147,38 @@ def test_license_labels(text, labels):
     assert licenses.scan(text)["labels"] == labels
 
 
+def phrases(parsed) -> list[str]:
+    """Every text that a parsed pattern matches, with one digit for any."""
+    out = [""]
+    for kind, of in parsed:
+        match str(kind):
+            case "LITERAL":
+                some = [chr(of)]
+            case "IN":
+                some = ["2"] if str(of[0][0]) == "CATEGORY" else [chr(x if str(k) == "LITERAL" else x[0]) for k, x in of]
+            case "SUBPATTERN":
+                some = phrases(of[-1])
+            case "BRANCH":
+                some = [p for each in of[1] for p in phrases(each)]
+            case "MAX_REPEAT":
+                some = [""] * (of[0] == 0) + phrases(of[2])
+            case _:
+                some = [""]
+        out = [a + b for a in out for b in some]
+    return out
+
+
+def test_every_license_rule_passes_its_keyword():
+    for rule in licenses.rules():
+        pattern = rule.pattern.pattern
+        if "released|distributed" in pattern:  # its names are also rules of their own
+            continue
+        for phrase in phrases(re._parser.parse(pattern)):
+            assert rule.pattern.search(f" {phrase} "), (pattern, phrase)
+            assert rule.keyword in phrase, (rule.label, rule.keyword, phrase)
+            assert licenses.scan(phrase)["labels"], phrase
+
+
 def test_license_positions_count_words():
     found = licenses.scan("one-two UNDER the MIT license x " * 3)
     assert (found["n_words"], found["n_base"], found["first_word"], found["last_word"]) == (21, 3, 2, 16)
