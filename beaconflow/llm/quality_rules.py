@@ -22,8 +22,12 @@ from .common import documents, join_small, with_fields, word_list
 
 WINDOW = 5
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-#: Rates that have an adaptive upper limit, with the least room that it leaves above the usual values.
-RATES = {"symbol_rate": 0.05, "line_rate": 0.2, "repeat_rate": 0.2, "word_length": 3.0}
+#: Rates limited by their quartiles, with the least room above the usual values. Junk can be several hundredths of
+#: a group and has far higher rates than the rest, so a quantile near the top would let it pass.
+USUAL = {"symbol_rate": 0.05, "word_length": 3.0}
+#: Rates that most documents have at 0, limited by a quantile near the top, with the lowest limit of a clean group.
+TAILS = {"line_rate": 0.1, "repeat_rate": 0.1}
+RATES = [*USUAL, *TAILS]
 
 
 def repeated_words(words: Column) -> Column:
@@ -79,15 +83,23 @@ def rates() -> dict[str, Column]:
     }
 
 
-def fit_limits(measured: DataFrame, lang: str = "lang", source: str = "source", least_docs: int = 200, spread: float = 3.0) -> DataFrame:
-    """Upper limits of every rate for each language and source.
+def base_failed() -> Column:
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
-    A limit is the third quartile plus ``spread`` times the distance between
-    the quartiles, plus the room in ``RATES``. Groups of fewer than
+
+def fit_limits(measured: DataFrame, lang: str = "lang", source: str = "source", least_docs: int = 200, spread: float = 3.0,
+               top: float = 0.99) -> DataFrame:
+    """Upper limits of every rate for each language and source, from documents that pass the base rules.
+
+    For ``USUAL`` rates a limit is the third quartile plus ``spread`` times
+    the distance between the quartiles, plus the room given there. For
+    ``TAILS`` it is the quantile ``top``, or the limit given there if that is
+    higher; as it comes from documents that pass the base rules, it is never
+    above those. Groups of fewer than
     ``least_docs`` documents take their language's limits, and small
     languages those of all documents, all from merged sketches.
     """
-    worded = measured.where("n_words > 0").withColumns(rates())
+    worded = measured.where(~base_failed()).withColumns(rates())
     own = worded.groupBy(lang, source, F.lit("all").alias("every")).agg(
         F.count(F.lit(1)).alias("docs"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATES])
 
@@ -100,20 +112,21 @@ def fit_limits(measured: DataFrame, lang: str = "lang", source: str = "source",
     def limit(rate: str) -> Column:
         sketch = (F.when(F.col("docs") >= least_docs, F.col(rate))
                   .when(F.col("lang_docs") >= least_docs, F.col(f"lang_{rate}")).otherwise(F.col(f"all_{rate}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + spread * (high - low) + RATES[rate]
+        quantile = lambda q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+        if rate in TAILS:
+            return F.greatest(quantile(top), F.lit(TAILS[rate]))
+        return quantile(0.75) + spread * (quantile(0.75) - quantile(0.25)) + USUAL[rate]
 
     return wide.select(lang, source, *[limit(r).alias(f"most_{r}") for r in RATES])
 
 
 def judge(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Add ``base_failed`` and ``kept`` by the fixed rules and the group's limits."""
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     within = F.lit(True)
     for name, rate in rates().items():
         within = within & F.coalesce(rate <= F.col(f"most_{name}"), F.lit(True))
     joined = join_small(measured, limits, [lang, source])
-    return joined.withColumns({"base_failed": failed, "kept": ~failed & within}).drop(*[f"most_{r}" for r in RATES])
+    return joined.withColumns({"base_failed": base_failed(), "kept": ~base_failed() & within}).drop(*[f"most_{r}" for r in RATES])
 
 
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:

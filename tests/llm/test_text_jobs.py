@@ -196,6 +196,16 @@ def test_quality_measures_equal_a_restatement(docs):
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_repeats_below_the_base_rule_are_judged_by_their_group(spark):
+    clean = [(k, "en", "clean", 100, 500, 0, 0, 0) for k in range(400)] + [(900, "en", "clean", 100, 500, 0, 0, 15)]
+    songs = [(1000 + k, "en", "songs", 100, 500, 0, 0, 10 + k % 9) for k in range(400)]
+    schema = "doc_id int, lang string, source string, " + ", ".join(f"{m} bigint" for m in quality_rules.MEASURES)
+    measured = spark.createDataFrame(clean + songs, schema)
+    found = {r.doc_id: r for r in quality_rules.judge(measured, quality_rules.fit_limits(measured)).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert [i for i, r in found.items() if not r.kept] == [900]
+
+
 def test_mixing_meets_its_targets(spark):
     rng = random.Random(4)
     sizes = [(k, rng.choice(["a", "b", "c", None]), int(rng.paretovariate(1.2) * 20)) for k in range(3000)] + [(9000, "a", 0), (9001, "zero", 0)]
