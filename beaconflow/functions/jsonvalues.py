@@ -3,10 +3,10 @@
 Spark's JSON readers (``from_json``, ``parse_json``) accept text after the
 first value, re-render numbers (``1e3`` becomes ``1000.0``) and either keep
 or reject repeated keys. Tracking payloads need the opposite on all three
-counts, so the object-level work is done by the small helpers below, run as
-Arrow-batched pandas UDFs: Spark still partitions the rows and ships them in
-columnar batches, and everything around the parse stays in built-in
-expressions.
+counts. Trackers mostly send flat objects of plain texts, for which the
+readers agree with that: a pattern recognises those, and they are read by
+built-in functions alone. The rest goes through the small helpers below, run as
+Arrow-batched pandas UDFs.
 
 Rules shared by every helper:
 
@@ -29,7 +29,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -304,14 +304,55 @@ def _stringify_udf(texts: pd.Series) -> pd.DataFrame:
     return _frame(rows, ["rejected", "properties"])
 
 
-def parse_json_object(text: Column) -> Column:
-    """Struct ``(is_object, payload map<string,string>, non_string_keys)``."""
-    return _flatten_udf(text)
+SPACE, TEXT = r"[ \t\n\r]*+", r'"[^"\\\x00-\x1F]*+"'
+PAIR = f"{TEXT}{SPACE}:{SPACE}(?:{TEXT}|null){SPACE}"
+#: An object of texts and nulls, without escapes.
+PLAIN = rf"\{{{SPACE}(?:{PAIR}(?:,{SPACE}{PAIR})*+)?+\}}"
+PLAIN_ENVELOPE = rf'\{{{SPACE}"type"{SPACE}:{SPACE}{TEXT}{SPACE},{SPACE}"data"{SPACE}:{SPACE}{PLAIN}{SPACE}\}}'
+#: Longer texts are left to the helpers, since matching takes stack for each pair.
+PLAIN_LENGTH = 20_000
+NO_KEYS = "array<string>"
 
 
-def decode_stream_record(data: Column) -> Column:
-    """Struct ``(error, type, data map<string,string>, non_string_keys)``."""
-    return _envelope_udf(data)
+def is_plain(text: Column, pattern: str) -> Column:
+    return F.coalesce((F.length(text) <= PLAIN_LENGTH) & text.rlike(rf"\A{SPACE}{pattern}{SPACE}\z"), F.lit(False))
+
+
+def without_repeats(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with maps that repeat a key set to null."""
+    keys = F.map_keys(column)
+    return df.withColumn(column, F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.col(column)))
+
+
+def with_json_object(df: DataFrame, text: str) -> DataFrame:
+    """Add ``is_object``, ``payload`` (map<string,string>) and ``non_string_keys`` of a JSON text column."""
+    read = df.withColumn("_plain", F.when(is_plain(F.col(text), PLAIN), F.from_json(text, "map<string,string>")))
+    rest = without_repeats(read, "_plain").withColumn("_rest", _flatten_udf(F.when(F.col("_plain").isNull(), F.col(text))))
+    plain = F.col("_plain").isNotNull()
+    return rest.select(
+        *df.columns,
+        (plain | F.col("_rest.is_object")).alias("is_object"),
+        F.coalesce("_plain", "_rest.payload").alias("payload"),
+        F.when(plain, F.array().cast(NO_KEYS)).otherwise(F.col("_rest.non_string_keys")).alias("non_string_keys"),
+    )
+
+
+def with_envelope(df: DataFrame, record: str) -> DataFrame:
+    """Add ``error``, ``type``, ``data`` (map<string,string>) and ``non_string_keys`` of base64 stream records."""
+    whole = F.col(record).rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z") & (F.length(record) % 4 == 0)
+    decoded = df.withColumn("_bytes", F.when(whole, F.try_to_binary(F.col(record), F.lit("base64"))))
+    text = decoded.withColumn("_text", F.try_validate_utf8(F.col("_bytes").cast("string"))).drop("_bytes")
+    read = text.withColumn("_plain", F.when(is_plain(F.col("_text"), PLAIN_ENVELOPE), F.from_json("_text", "type string, data map<string,string>")))
+    parts = read.drop("_text").withColumn("_type", F.col("_plain.type")).withColumn("_data", F.col("_plain.data")).drop("_plain")
+    rest = without_repeats(parts, "_data").withColumn("_rest", _envelope_udf(F.when(F.col("_data").isNull(), F.col(record))))
+    plain = F.col("_data").isNotNull()
+    return rest.select(
+        *df.columns,
+        F.when(~plain, F.col("_rest.error")).alias("error"),
+        F.when(plain, F.col("_type")).otherwise(F.col("_rest.type")).alias("type"),
+        F.coalesce("_data", "_rest.data").alias("data"),
+        F.when(plain, F.array().cast(NO_KEYS)).otherwise(F.col("_rest.non_string_keys")).alias("non_string_keys"),
+    )
 
 
 def stringify_properties_json(text: Column) -> Column:

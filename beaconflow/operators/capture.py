@@ -84,17 +84,19 @@ def client_ids(actions: DataFrame) -> DataFrame:
         web.extract_cookie("cookie", "sessionId").alias("s"),
     ))
     per_client = actions.groupBy("client_id").agg(first.alias("_first"))
-    gen_user = web.base36_id(F.concat(F.col("client_id"), F.lit(":userId")))
-    gen_session = web.base36_id(F.concat(F.col("client_id"), F.lit(":sessionId")))
-    u = F.col("_first.u")
-    s = F.col("_first.s")
     return per_client.select(
         "client_id",
-        F.when(u.isNotNull() & (u != ""), u).otherwise(gen_user).alias("client_user_id"),
-        F.when(s.isNotNull() & (s != ""), s).otherwise(gen_session).alias("session_id"),
+        cookie_or_generated(F.col("_first.u"), "userId").alias("client_user_id"),
+        cookie_or_generated(F.col("_first.s"), "sessionId").alias("session_id"),
     )
 
 
+def cookie_or_generated(value: Column, cookie: str) -> Column:
+    """A cookie's value, or the id that the client gets when it has none."""
+    generated = web.base36_id(F.concat(F.col("client_id"), F.lit(f":{cookie}")))
+    return F.when(value.isNotNull() & (value != ""), value).otherwise(generated)
+
+
 def assign_client_ids(actions: DataFrame) -> DataFrame:
     return actions.select("client_id", "seq").join(client_ids(actions), "client_id").select(
         "client_id", "seq", F.col("client_user_id").alias("user_id"), "session_id")
@@ -151,11 +153,14 @@ def capture_client_actions(actions: DataFrame) -> DataFrame:
     """
     every = distinct_actions(actions)
     users = assign_active_user(every)  # a session's first cookies may stand on an action that posts nothing
-    acts = every.where(F.col("action").isin(*POSTING_ACTIONS))
+    return build_calls(every.where(F.col("action").isin(*POSTING_ACTIONS)).join(users, ["client_id", "seq"]))
+
+
+def build_calls(actions: DataFrame) -> DataFrame:
+    """The call of each posting action whose ``user_id`` and ``session_id`` are known."""
     strings = stringify_properties_json(F.col("properties"))
     rows = (
-        acts.join(users, ["client_id", "seq"])
-        .withColumn("_s", F.when(F.col("action") == "track", strings))
+        actions.withColumn("_s", F.when(F.col("action") == "track", strings))
         .withColumn("_reserved", F.when(F.col("action") == "track", reserved_key(F.col("properties"))))
         .withColumn("path", page_location("url")["path"])
         .withColumn("host", page_location("url")["host"])
@@ -224,7 +229,7 @@ def posted_calls(captured: DataFrame) -> DataFrame:
         "route",
         F.col("action_time").alias("received_at"),
         F.lit(None).cast("string").alias("source_ip"),
-        F.to_json("payload").alias("body"),
+        F.to_json("payload", {"ignoreNullFields": "false"}).alias("body"),
         F.lit(True).alias("is_object"),
         "payload",
         F.array().cast("array<string>").alias("non_string_keys"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonvalues import parse_json_object
+from ..functions.jsonvalues import with_json_object
 from ..functions.timestamps import format_utc_millis, truncate_millis, utc_day, with_iso_timestamp
 from ..schemas import OUTCOME_STATUS
 
@@ -30,23 +30,13 @@ def parse_body(requests: DataFrame) -> DataFrame:
     A body is accepted only if it is one JSON object and nothing else; see
     :mod:`beaconflow.functions.jsonvalues` for the value rules.
     """
-    parsed = parse_json_object(F.col("body"))
-    return requests.withColumn("_parsed", parsed).select(
-        "*",
-        F.col("_parsed.is_object").alias("is_object"),
-        F.col("_parsed.payload").alias("payload"),
-        F.col("_parsed.non_string_keys").alias("non_string_keys"),
-    ).drop("_parsed")
+    return with_json_object(requests, "body")
 
 
 def payload_value(key: str, payload: str = "payload") -> Column:
     return F.try_element_at(F.col(payload), F.lit(key))
 
 
-def has_key(key: str, payload: str = "payload") -> Column:
-    return F.coalesce(F.array_contains(F.map_keys(F.col(payload)), F.lit(key)), F.lit(False))
-
-
 def is_string_value(key: str, payload: str = "payload", non_string: str = "non_string_keys") -> Column:
     return payload_value(key, payload).isNotNull() & ~F.coalesce(
         F.array_contains(F.col(non_string), F.lit(key)), F.lit(False))

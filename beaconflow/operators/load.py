@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonvalues import decode_stream_record
+from ..functions.jsonvalues import with_envelope
 from ..functions.timestamps import utc_day, utc_minute, with_iso_timestamp
 from ..schemas import EVENT_BASE_COLUMNS, IDENTIFY_COLUMNS, PARTITION_COLUMNS, TIME_COLUMNS
 
@@ -30,14 +30,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     Adds ``error`` (``bad_base64``, ``bad_utf8``, ``bad_json``, ``no_type``,
     ``no_data`` or NULL), ``type``, ``data`` and ``non_string_keys``.
     """
-    decoded = decode_stream_record(F.col("raw"))
-    return records.withColumnRenamed("data", "raw").withColumn("_env", decoded).select(
-        "*",
-        F.col("_env.error").alias("error"),
-        F.col("_env.type").alias("type"),
-        F.col("_env.data").alias("data"),
-        F.col("_env.non_string_keys").alias("non_string_keys"),
-    ).drop("_env")
+    return with_envelope(records.withColumnRenamed("data", "raw"), "raw")
 
 
 def target_of_type(type_col: Column) -> Column:

@@ -13,25 +13,17 @@ import logging
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import utc_day
 from ..operators import ingest, load
-from ..schemas import EVENT_BASE_COLUMNS
 from ..session import checkpoint_dir
-from .warehouse import Warehouse, append_events, append_identifies, append_rejects, clear_batch, ensure_tables
+from .warehouse import MAX_COLUMNS, Warehouse, append_events, append_identifies, append_rejects, clear_batch, ensure_tables
 
 log = logging.getLogger(__name__)
 
 
-def property_names(rows: DataFrame, payload: str) -> list[str]:
-    """Distinct custom-property column names of a batch's loadable events."""
-    keys = rows.select(F.explode(F.map_keys(F.col(payload))).alias("key")).distinct()
-    named = keys.where(~F.col("key").isin(*EVENT_BASE_COLUMNS)).select(load.property_name(F.col("key")))
-    return sorted({r[0] for r in named.collect()})
-
-
 def classify_request_batch(requests: DataFrame) -> DataFrame:
     """Distinct calls with their loader outcome and enriched payload (lazy)."""
     parsed = ingest.parse_body(ingest.distinct_requests(requests))
@@ -55,13 +47,12 @@ def _payload_rows(staged: DataFrame, outcome: str) -> DataFrame:
     )
 
 
-def write_request_batch(staged: DataFrame, wh: Warehouse, batch_id: int) -> dict:
+def write_request_batch(staged: DataFrame, wh: Warehouse, batch_id: int, max_columns: int = MAX_COLUMNS) -> dict:
     """Write one classified batch of calls; returns the per-target counts."""
     counts = {r["target"]: r["n"] for r in staged.groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("request batch %s: %s", batch_id, counts)
     if counts.get("events"):
-        names = property_names(staged.where(F.col("outcome") == "event"), "payload")
-        append_events(load.conform_events(_payload_rows(staged, "event")), wh, batch_id, names)
+        append_events(load.conform_events(_payload_rows(staged, "event")), wh, batch_id, max_columns)
     if counts.get("identifies"):
         append_identifies(load.conform_identifies(_payload_rows(staged, "identify")), wh, batch_id)
     if counts.get("rejects"):
@@ -97,8 +88,7 @@ def write_record_batch(staged: DataFrame, wh: Warehouse, batch_id: int) -> dict:
     counts = {r["target"]: r["n"] for r in staged.groupBy("target").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("record batch %s: %s", batch_id, counts)
     if counts.get("events"):
-        events = staged.where(F.col("outcome") == "event")
-        append_events(load.conform_events(events), wh, batch_id, property_names(events, "data"))
+        append_events(load.conform_events(staged.where(F.col("outcome") == "event")), wh, batch_id)
     if counts.get("identifies"):
         append_identifies(load.conform_identifies(staged.where(F.col("outcome") == "identify")), wh, batch_id)
     if counts.get("rejects"):
@@ -176,13 +166,26 @@ GATEWAY_LINE = """
 """
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    Spark's reader passes over what follows the first value. As the first item
+    of a list whose second is a digest of the text, which the text can't hold
+    itself, an object leaves exactly these two.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    digest = F.md5(text.cast("binary"))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", strict)
+    return F.coalesce(text.rlike(r"\A[ \t\n\r]*\{") & (F.size(items) == 2) & (F.get(items, F.lit(1)) == digest), F.lit(False))
+
+
 def read_gateway_log(lines: DataFrame, line: str = "value") -> tuple[DataFrame, DataFrame]:
     """Calls from a request log of one JSON object a line, and the lines that hold none.
 
     A line without ``request_id`` or ``received_at_micros`` is no call either.
     Fields that aren't named in ``GATEWAY_LINE`` are skipped.
     """
-    call = F.when(F.col(line).rlike(r"^\s*\{[\s\S]*\}\s*\z"), F.from_json(line, GATEWAY_LINE))
+    call = F.when(is_one_object(F.col(line)), F.from_json(line, GATEWAY_LINE))
     read = lines.select(F.col(line).alias("line"), call.alias("call"))
     usable = F.coalesce(F.col("call.request_id").isNotNull() & F.col("call.received_at_micros").isNotNull(), F.lit(False))
     calls = read.where(usable).select(

@@ -24,8 +24,10 @@ from ..functions.timestamps import seconds_between, utc_day, utc_minute, with_is
 from ..operators import analytics, capture, identity, ingest, load, segments
 from ..session import checkpoint_dir
 from ..sources.tables import read_stream, read_table
+from ..streaming import client_calls
 from ..streaming import jobs as streaming
-from . import loading, warehouse
+from . import loading, upkeep, warehouse
+from .versions import publish
 from .warehouse import Warehouse
 
 DEFAULT_SHARDS = 4
@@ -40,6 +42,11 @@ def job_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
     return Warehouse.under_session(spark, f"beaconflow_{job}_{slug}_{folder}")
 
 
+def new_warehouse(spark: SparkSession, data_dir: str, job: str) -> Warehouse:
+    """A warehouse for one run alone, for jobs that start from the loaded tables of the input folder."""
+    return job_warehouse(spark, data_dir, f"{job}_{uuid.uuid4().hex[:12]}")
+
+
 def _requests(spark, data_dir):
     return read_table(spark, data_dir, "requests")
 
@@ -464,6 +471,15 @@ def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.latest_active_users(spark, output)
 
 
+def stream_client_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls the tracker script posts, from actions that stream in and may come out of order."""
+    wh = job_warehouse(spark, data_dir, "stream_client_calls")
+    output = posixpath.join(wh.root, "client_calls")
+    client_calls.stream_client_calls(read_stream(spark, data_dir, "client_actions"), output,
+                                     streaming.stream_checkpoint(spark, wh.database))
+    return client_calls.latest_client_calls(spark, output)
+
+
 # ---------------------------------------------------------------- reports on loaded events
 
 def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -629,3 +645,50 @@ def cluster_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("event_time").alias("last_event_time"),
     )
 
+
+
+# ---------------------------------------------------------------- upkeep of the loaded tables
+
+def compact_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the loaded events into a warehouse table and rewrite its closed days into few files."""
+    wh = new_warehouse(spark, data_dir, "compact_days")
+    warehouse.ensure_tables(spark, wh, _catalog(spark, data_dir))
+    warehouse.load_table_rows(_events(spark, data_dir), wh, "events")
+    return warehouse.compact_days(spark, wh)
+
+
+def _published_tables(spark, data_dir, job: str) -> Warehouse:
+    wh = new_warehouse(spark, data_dir, job)
+    publish(_events(spark, data_dir), wh, "events")
+    publish(read_table(spark, data_dir, "identifies"), wh, "identifies")
+    return wh
+
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the extra rows that retried loads left; what stayed and went for each day and batch."""
+    return upkeep.dedupe_events(spark, _published_tables(spark, data_dir, "dedupe_events"))
+
+
+def erase_persons(spark: SparkSession, data_dir: str, ids: list[str] | None = None) -> DataFrame:
+    """Erase persons under all their ids, by default those identified on the last day."""
+    wanted = None if ids is None else spark.createDataFrame([(i,) for i in ids], "user_id string")
+    return upkeep.erase_persons(spark, _published_tables(spark, data_dir, "erase_persons"), wanted)
+
+
+def type_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the events with typed custom properties; the type and the misfits of each."""
+    wh = new_warehouse(spark, data_dir, "type_properties")
+    return upkeep.type_properties(spark, wh, _events(spark, data_dir))
+
+
+def refresh_user_days(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
+    """Keep the daily activity of users up to date while the batches arrive in several runs."""
+    wh, events, batch = new_warehouse(spark, data_dir, "refresh_user_days"), _events(spark, data_dir), F.col("batch_id")
+    ends = events.select(batch).distinct().agg(F.percentile_approx("batch_id", [k / runs for k in range(1, runs + 1)])).first()[0]
+    before = None
+    for end in ends or [0]:
+        new = batch <= end if before is None else (batch > before) & (batch <= end)
+        upkeep.refresh_user_days(events, wh, batch <= end, new)
+        before = end
+    return spark.table(wh.table("user_days")).select(
+        "day", "user_id", "events", "pageviews", "orders", "sessions", "first_time", "last_time")

@@ -8,7 +8,9 @@ batches alone.
 
 ``events`` widens as new custom properties appear: each new key becomes a
 nullable string column, added in one ``ALTER TABLE ... ADD COLUMNS`` before
-the append. Columns are never dropped, renamed or retyped.
+the append. Columns are never dropped, renamed or retyped. Clients choose the
+names, so the number of columns has a bound; properties beyond it share the
+map column ``more_properties``, and :func:`events_view` shows all alike.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from ..session import table_writes, warehouse_dir
 TABLES = ("events", "identifies")
 #: Compacted copies of closed days, and the view that shows every event once.
 CLOSED, ALL_EVENTS = "events_closed", "all_events"
+#: Custom columns that ``events`` may have, and the map column for all further properties.
+MAX_COLUMNS, MORE = 200, "more_properties"
 REJECTS_COLUMNS = (
     ("request_id", "bigint"), ("shard_id", "string"), ("sequence_number", "bigint"),
     ("reason", "string"), ("raw", "string"),
@@ -150,12 +154,17 @@ def evolve_schema(spark: SparkSession, wh: Warehouse, names: list[str]) -> list[
     if added:
         cols = ", ".join(f"{quote(n)} string" for n in added)
         spark.sql(f"ALTER TABLE {wh.table('events')} ADD COLUMNS ({cols})")
-        spark.catalog.refreshTable(f"{wh.database}.events")
-        if spark.catalog.tableExists(f"{wh.database}.{ALL_EVENTS}"):
-            show_events(spark, wh, closed_days(spark, wh))
+        refresh_events(spark, wh)
     return added
 
 
+def refresh_events(spark: SparkSession, wh: Warehouse) -> None:
+    """Let readers of ``events`` and its view see new columns."""
+    spark.catalog.refreshTable(f"{wh.database}.events")
+    if spark.catalog.tableExists(f"{wh.database}.{ALL_EVENTS}"):
+        show_events(spark, wh, closed_days(spark, wh))
+
+
 def cluster_by_day(rows: DataFrame, time_col: str = "event_time", shuffle_partitions: int | None = None) -> DataFrame:
     """Lay rows out by UTC day of ``time_col``, in time order within each file.
 
@@ -181,42 +190,67 @@ def empty_days(spark: SparkSession, wh: Warehouse, name: str, batch_id: int, day
     """
     fields = [f for f in spark.table(wh.table(name)).schema.fields if f.name not in PARTITION_COLUMNS]
     nothing = "SELECT " + ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields) + " FROM range(0)"
+    if name == "events" and days:
+        reopen_days(spark, wh, days)
     for day in sorted(days):
         part = f"PARTITION (day = DATE'{day}', batch_id = {int(batch_id)})"
         spark.sql(f"INSERT OVERWRITE TABLE {wh.table(name)} {part} {nothing}")
         spark.sql(f"ALTER TABLE {wh.table(name)} DROP IF EXISTS {part}")
     spark.catalog.refreshTable(f"{wh.database}.{name}")
-    if name == "events" and days:
-        reopen_days(spark, wh, days)
 
 
 def _insert(df: DataFrame, wh: Warehouse, name: str, batch_id: int) -> None:
     """Write a batch's rows in place of all it had before, also in days that it no longer reaches."""
     spark = df.sparkSession
-    before = batch_days(spark, wh, name, batch_id)
-    if before:
-        before -= {r[0].isoformat() for r in df.select("day").distinct().collect() if r[0]}
+    before, closed = batch_days(spark, wh, name, batch_id), closed_days(spark, wh) if name == "events" else set()
+    if before or closed:
+        reached = {r[0].isoformat() for r in df.select("day").distinct().collect() if r[0]}
+        if closed:  # before writing, so that a load that stops halfway leaves no outdated copy behind
+            reopen_days(spark, wh, before | reached)
+        before -= reached
     target = spark.table(wh.table(name))
     rows = df.select(*[F.col(quote(c)).cast(f.dataType) for c, f in zip(target.columns, target.schema.fields)])
     with table_writes(spark):
         rows.write.insertInto(wh.table(name), overwrite=True)
     empty_days(spark, wh, name, batch_id, before)
-    if name == "events":
-        reopen_days(spark, wh, batch_days(spark, wh, name, batch_id))
 
 
-def append_events(conformed: DataFrame, wh: Warehouse, batch_id: int, names: list[str] | None = None) -> list[str]:
-    """Widen ``events`` for new property names, then write the batch.
+def property_columns(events: DataFrame) -> list[str]:
+    """Custom properties that have a column of their own."""
+    fixed = (*EVENT_BASE_COLUMNS, *PARTITION_COLUMNS)
+    return [f.name for f in events.schema.fields if f.name not in fixed and f.dataType == T.StringType()]
+
+
+def fit_columns(conformed: DataFrame, wh: Warehouse, max_columns: int) -> list[str]:
+    """Make room in ``events`` for the properties of a batch; returns the new columns.
+
+    Free places go to the properties that most rows have, ties by name. Only
+    as many names as there are places come to the driver. If more are left,
+    the table gets its map column.
+    """
+    spark = conformed.sparkSession
+    table = spark.table(wh.table("events"))
+    have = property_columns(table)
+    found = conformed.select(F.explode("properties").alias("name", "value")).where(~F.col("name").isin(have) if have else F.lit(True))
+    ranked = found.groupBy("name").agg(F.count("value").alias("rows")).orderBy(F.col("rows").desc(), "name")
+    free = max(0, max_columns - len(have))
+    names = [r["name"] for r in ranked.limit(free + 2).collect()]  # at most one of them is named like the map column
+    added = evolve_schema(spark, wh, [n for n in names if n != MORE][:free])
+    if len(names) > len(added) and MORE not in table.columns:
+        spark.sql(f"ALTER TABLE {wh.table('events')} ADD COLUMNS ({MORE} map<string, string>)")
+        refresh_events(spark, wh)
+    return added
+
+
+def append_events(conformed: DataFrame, wh: Warehouse, batch_id: int, max_columns: int = MAX_COLUMNS) -> list[str]:
+    """Widen ``events`` for new properties, then write the batch; returns the new columns.
 
-    ``conformed`` carries the base columns and a ``properties`` map. The
-    distinct property names (given, or collected from the map keys) are the
-    only thing brought to the driver.
+    ``conformed`` carries the base columns and a ``properties`` map.
     """
     spark = conformed.sparkSession
-    if names is None:
-        names = [r[0] for r in conformed.select(F.explode(F.map_keys("properties"))).distinct().collect()]
-    added = evolve_schema(spark, wh, names)
+    added = fit_columns(conformed, wh, max_columns)
     columns = table_columns(spark, wh, "events")
+    own = property_columns(spark.table(wh.table("events")))
     out = []
     for c in columns:
         if c in EVENT_BASE_COLUMNS:
@@ -225,6 +259,8 @@ def append_events(conformed: DataFrame, wh: Warehouse, batch_id: int, names: lis
             out.append(utc_day(F.col("event_time")).alias("day"))
         elif c == "batch_id":
             out.append(F.lit(batch_id).cast("bigint").alias("batch_id"))
+        elif c == MORE:
+            out.append(F.map_filter("properties", lambda k, v: ~k.isin(own)).alias(MORE))
         else:
             out.append(F.try_element_at(F.col("properties"), F.lit(c)).alias(c))
     _insert(cluster_by_day(conformed.select(*out)), wh, "events", batch_id)
@@ -257,11 +293,11 @@ def clear_batch(spark: SparkSession, wh: Warehouse, batch_id: int, names=(*TABLE
 
 
 def events_view(events: DataFrame) -> DataFrame:
-    """User-facing events: base columns plus a map of non-null custom values.
+    """User-facing events: base columns plus a map of non-null custom values, wherever they are kept.
 
     The storage-only ``day`` and ``batch_id`` columns are hidden.
     """
-    custom = [c for c in events.columns if c not in EVENT_BASE_COLUMNS and c not in PARTITION_COLUMNS]
+    custom = property_columns(events)
     if custom:
         pairs = F.map_from_entries(F.filter(
             F.array(*[F.struct(F.lit(c).alias("key"), F.col(quote(c)).alias("value")) for c in custom]),
@@ -269,9 +305,22 @@ def events_view(events: DataFrame) -> DataFrame:
         ))
     else:
         pairs = F.create_map().cast(T.MapType(T.StringType(), T.StringType()))
+    if dict(events.dtypes).get(MORE, "").startswith("map"):
+        more = F.map_filter(MORE, lambda k, v: v.isNotNull())
+        pairs = F.when(F.size(MORE) > 0, F.map_concat(pairs, more)).otherwise(pairs)
     return events.select(*EVENT_BASE_COLUMNS, pairs.alias("properties"))
 
 
+def property_counts(events: DataFrame) -> DataFrame:
+    """``property``, the number of rows with a value for it, and whether it is ``in_map`` instead of a column."""
+    rows = events_view(events).select(F.explode("properties").alias("property", "value")).groupBy("property").agg(F.count(F.lit(1)).alias("rows"))
+    names = events.sparkSession.createDataFrame([(c, False) for c in property_columns(events)], "property string, in_map boolean")
+    if MORE in events.columns and MORE not in property_columns(events):
+        shared = events.select(F.explode(F.map_keys(MORE)).alias("property")).distinct()
+        names = names.unionByName(shared.withColumn("in_map", F.lit(True)))
+    return names.join(rows, "property", "left").select("property", F.coalesce("rows", F.lit(0)).alias("rows"), "in_map")
+
+
 def scan_time_range(events: DataFrame, start, end) -> DataFrame:
     """Rows with ``start <= event_time < end``, reading only overlapping days.
 
@@ -306,7 +355,8 @@ def show_events(spark: SparkSession, wh: Warehouse, closed: set[str]) -> None:
     query = f"SELECT {names} FROM {wh.table('events')}"
     if closed:
         have = {c.lower() for c in table_columns(spark, wh, CLOSED)}
-        copied = ", ".join(quote(c) if c.lower() in have else f"CAST(NULL AS string) AS {quote(c)}" for c in columns)
+        kinds = dict(spark.table(wh.table("events")).dtypes)
+        copied = ", ".join(quote(c) if c.lower() in have else f"CAST(NULL AS {kinds[c]}) AS {quote(c)}" for c in columns)
         days = ", ".join(f"DATE'{day}'" for day in sorted(closed))
         query = f"SELECT {copied} FROM {wh.table(CLOSED)} WHERE day IN ({days}) UNION ALL {query} WHERE day NOT IN ({days})"
     spark.sql(f"CREATE OR REPLACE VIEW {wh.table(ALL_EVENTS)} AS {query}")
@@ -348,7 +398,7 @@ def compact_days(spark: SparkSession, wh: Warehouse, cutoff=None, target_rows_pe
         fields = [f for f in table.schema.fields if f.name != "day"]
         if spark.catalog.tableExists(f"{wh.database}.{CLOSED}"):
             have = {c.lower() for c in table_columns(spark, wh, CLOSED)}
-            if new := ", ".join(f"{quote(f.name)} string" for f in fields if f.name.lower() not in have):
+            if new := ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields if f.name.lower() not in have):
                 spark.sql(f"ALTER TABLE {wh.table(CLOSED)} ADD COLUMNS ({new})")
         else:
             ddl = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in fields)
@@ -371,8 +421,8 @@ def load_table_rows(rows: DataFrame, wh: Warehouse, name: str = "events") -> Non
         cols.append(F.col(quote(f.name)).cast(f.dataType) if f.name in rows.columns
                     else F.lit(None).cast(f.dataType).alias(f.name))
     spread = rows.select(*cols).repartitionByRange("day", "batch_id", "event_time")
+    if name == "events":
+        reopen_days(spark, wh, closed_days(spark, wh))
     with table_writes(spark):
         spread.write.insertInto(wh.table(name), overwrite=True)
     spark.catalog.refreshTable(f"{wh.database}.{name}")
-    if name == "events":
-        reopen_days(spark, wh, closed_days(spark, wh))

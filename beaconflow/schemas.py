@@ -37,8 +37,6 @@ OUTCOME_STATUS = {
     "identify": 200,
 }
 
-REJECT_OUTCOMES = ("bad_method", "bad_route", "bad_body", "missing_key", "bad_key", "bad_timestamp")
-
 REQUESTS_SCHEMA = (
     "request_id bigint, received_at timestamp, http_method string, route string, "
     "source_ip string, origin string, body string"
@@ -52,4 +50,3 @@ CLIENT_ACTIONS_SCHEMA = (
     "referrer string, user_agent string, cookie string, event_type string, "
     "properties string, new_user_id string"
 )
-REJECTS_SCHEMA = "reason string, raw string, request_id bigint, source string"

@@ -11,6 +11,7 @@ never dropped.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,26 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _run(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream_writer.option("checkpointLocation", checkpoint)
+#: Keeps state in files with a bounded cache in memory, so that it may outgrow an executor.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(stream: DataFrame, write: Callable[[DataFrame, int], None] | None, checkpoint: str, available_now: bool,
+         mode: str = "append", path: str | None = None) -> StreamingQuery:
+    """Start a stream that hands its micro-batches to ``write``, or appends them to Parquet files at ``path``.
+
+    A checkpoint goes on with the state store it was started with.
+    """
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(write) if write else writer.format("parquet").option("path", path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    query = writer.start()
+    conf, key = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, STATE_STORE)  # read when the stream starts
+    try:
+        query = writer.start()
+    finally:
+        conf.set(key, before)
     if available_now:
         query.awaitTermination()
     return query
@@ -82,7 +99,7 @@ def stream_requests(stream: DataFrame, wh: Warehouse, checkpoint: str, catalog_c
             staged.unpersist()
 
     deduped = stream.dropDuplicates(["request_id"])
-    return _run(deduped.writeStream.foreachBatch(load_batch), checkpoint, available_now)
+    return _run(deduped, load_batch, checkpoint, available_now)
 
 
 def stream_load_records(stream: DataFrame, wh: Warehouse, checkpoint: str, catalog_columns: DataFrame | None = None,
@@ -103,7 +120,7 @@ def stream_load_records(stream: DataFrame, wh: Warehouse, checkpoint: str, catal
             staged.unpersist()
 
     deduped = stream.dropDuplicates(["shard_id", "sequence_number"])
-    return _run(deduped.writeStream.foreachBatch(load_batch), checkpoint, available_now)
+    return _run(deduped, load_batch, checkpoint, available_now)
 
 
 def stream_live_counts(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -123,7 +140,7 @@ def stream_live_counts(stream: DataFrame, output: str, checkpoint: str, availabl
     def publish(batch: DataFrame, batch_id: int) -> None:
         _write_keyed(batch, output, batch_id)
 
-    return _run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+    return _run(counts, publish, checkpoint, available_now, "update")
 
 
 def latest_live_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -156,7 +173,7 @@ def stream_active_users(stream: DataFrame, output: str, checkpoint: str, availab
     def publish(batch: DataFrame, batch_id: int) -> None:
         _write_keyed(batch, output, batch_id)
 
-    return _run(state.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+    return _run(state, publish, checkpoint, available_now, "update")
 
 
 def latest_active_users(spark: SparkSession, output: str) -> DataFrame:
@@ -181,5 +198,4 @@ def latest_active_users(spark: SparkSession, output: str) -> DataFrame:
 def stream_dedup_records(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each stream record on exactly once, dropping redeliveries against keyed state."""
     deduped = stream.dropDuplicates(["shard_id", "sequence_number"])
-    writer = deduped.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+    return _run(deduped, None, checkpoint, available_now, path=output)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from beaconflow.functions.urls import page_location
 from beaconflow.plans import loading, warehouse
-from beaconflow.plans.queries import load_published_log, load_requests, job_warehouse
+from beaconflow.plans.queries import compact_days, load_published_log, load_requests, job_warehouse
 from beaconflow.plans.warehouse import Warehouse
 
 #: Addresses made up for the test, with path and host as browsers report them.
@@ -103,10 +104,43 @@ def test_gateway_lines(spark, scratch_dir):
                            "requestContext": {"identity": {"sourceIp": "10.0.0.1"}}, "received_at_micros": 1_793_613_600_123_456, **more})
 
     bodies = [None, "", "null", '{ "a":\t"x\\n\\"é\\ud83d" }\r\n']
-    bad = ["no json", "[1]", '"text"', "", '{"request_id": 9', "{}"]
+    whole = line(9, "x")
+    bad = ["no json", "[1]", '"text"', "", '{"request_id": 9', "{}",
+           f'{whole} {{"x": 1}}', f"{whole} }}", f"{whole}, {{}}", f'{whole}] {{"x": 1}}', whole.replace('"', "'")]
     lines = spark.createDataFrame([(x,) for x in [*[line(i, b) for i, b in enumerate(bodies)], *bad]], "value string")
     calls, unreadable = loading.read_gateway_log(lines)
     got = {r["request_id"]: r for r in calls.collect()}
     assert [got[i]["body"] for i in range(4)] == bodies
     assert (got[0]["route"], got[0]["source_ip"], got[0]["origin"], got[0]["received_at"].microsecond) == ("/track", "10.0.0.1", None, 123456)
     assert sorted(r["line"] for r in unreadable.collect()) == sorted(bad)
+
+
+def test_compaction_counts_the_rows_of_its_own_run(spark, sf0001, scratch_dir):
+    """The same folder with other rows gives the counts of those."""
+    spark.read.parquet(os.path.join(sf0001, "catalog_columns.parquet")).write.parquet(os.path.join(scratch_dir, "catalog_columns.parquet"))
+    events = spark.read.parquet(os.path.join(sf0001, "tracked_events.parquet"))
+    for rows in (events, events.where("day < date'2026-11-09'")):
+        rows.write.mode("overwrite").parquet(os.path.join(scratch_dir, "tracked_events.parquet"))
+        expected = {r["day"]: r["count"] for r in rows.groupBy("day").count().collect()}
+        assert {r["day"]: r["rows"] for r in compact_days(spark, scratch_dir).collect()} == expected
+
+
+def test_a_load_that_stops_after_writing_leaves_no_outdated_copy(spark, scratch_dir, monkeypatch):
+    wh = Warehouse("wh_stopped", os.path.join(scratch_dir, "wh"))
+    warehouse.ensure_tables(spark, wh)
+    warehouse.load_table_rows(_events(spark, [("2026-11-01T10:00:00Z", "old", 1), ("2026-11-02T10:00:00Z", "b", 1)]), wh)
+    warehouse.compact_days(spark, wh)
+    batch = _events(spark, [("2026-11-01T11:00:00Z", "new", 1)])
+    text = [F.lit(None).cast("string").alias(c) for c in warehouse.EVENT_BASE_COLUMNS if c not in batch.columns]
+    batch = batch.select("*", *text, F.create_map().cast("map<string,string>").alias("properties"))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(warehouse, "empty_days", stop)
+    with pytest.raises(RuntimeError):
+        warehouse.append_events(batch, wh, 1)
+    monkeypatch.undo()
+    warehouse.compact_days(spark, wh)
+    assert "new" in {user for _, user, _ in _users(spark, wh, "all_events")}
+    assert "old" not in {user for _, user, _ in _users(spark, wh, "all_events")}

@@ -7,7 +7,15 @@ import json
 
 from pyspark.sql import functions as F
 
-from beaconflow.functions.jsonvalues import compact, decode_envelope, flatten_object, make_decoder, stringify_object
+from beaconflow.functions.jsonvalues import (
+    compact,
+    decode_envelope,
+    flatten_object,
+    make_decoder,
+    stringify_object,
+    with_envelope,
+    with_json_object,
+)
 from beaconflow.functions.timestamps import with_iso_timestamp
 from beaconflow.operators import analytics
 
@@ -41,3 +49,22 @@ def test_revenue_survives_huge_amounts_and_newlines(spark):
     table = spark.createDataFrame(rows, "event_type string, user_id string, amount_cents string, currency string, batch_id bigint")
     found = analytics.revenue_by_day(table.withColumn("event_time", F.lit("2026-11-05").cast("timestamp"))).first()
     assert (found.orders, found.bad_amounts, found.revenue_cents) == (4, 1, 2**63 - 1)
+
+
+#: Bodies made up for the test: plain ones, and near misses of them.
+BODIES = ["{}", " { } ", '{"a":"b"}', '{ "a" : "b" , "ü" : null }\n', '{"a":"b","a":"c"}', '{"a":"b" "c":"d"}', '{"a":"b",}', '{,"a":"b"}', '{"a":"b"} {}',
+          '{"a":"b\\n"}', '{"a":"b\nc"}', '{"a":1}', '{"a":{"b":"c"}}', "{'a':'b'}", '{"a":"b"', '{"":""}', '{"a":nullx}', '\u00a0{"a":"b"}', '{"a":"\x7f 漢"}', "null", "", None]
+BODIES += ['{"a":"' + "x" * 30_000 + '"}', "{" + ",".join(f'"k{i}":"v"' for i in range(1500)) + "}"]
+
+
+def test_plain_objects_are_read_as_others_are(spark):
+    for r in with_json_object(spark.createDataFrame([(b,) for b in BODIES], "body string"), "body").collect():
+        assert (r.is_object, r.payload, r.non_string_keys) == flatten_object(r.body), r.body
+
+
+def test_plain_records_are_read_as_others_are(spark):
+    texts = [f'{{"type":"event","data":{b}}}' for b in BODIES] + ['{"data":{},"type":"event"}', '{"type":"event"}', '{"type":null,"data":{}}']
+    records = [base64.b64encode(t.encode()).decode() for t in texts]
+    records += [records[2] + "=", records[2][:-1], "*" + records[2], base64.b64encode(b'{"type":"event","data":{"a":"\xff"}}').decode(), "", None]
+    for r in with_envelope(spark.createDataFrame([(x,) for x in records], "raw string"), "raw").collect():
+        assert (r.error, r.type, r.data, r.non_string_keys) == decode_envelope(r.raw), r.raw
