@@ -47,7 +47,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
     Iterative jobs use this to cut lineage completely: the returned frame is
@@ -56,10 +56,31 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = posixpath.join(shared_dir(spark), "tables", f"{label}-{uuid.uuid4().hex}")
+    if _temporary and not keep:
+        _temporary[-1].append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Paths that :func:`materialize` wrote, for each open block of :func:`temporary_tables`.
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes inside this block at its end, but for tables to ``keep``.
+
+    Frames that read those tables have to be used up by then.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def table_writes(spark: SparkSession) -> Iterator[None]:
     """Settings for the tables this library writes, put back afterwards.
