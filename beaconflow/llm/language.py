@@ -98,16 +98,17 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   max_docs_per_language: int = 2000) -> LanguageModel:
     """Learn a model from the rows of ``labelled`` that have a text and a language.
 
-    At most about ``max_docs_per_language`` rows of each language are used,
-    picked by a hash of the row, so fitting takes the same time for any size.
+    At most about ``max_docs_per_language`` distinct texts of each language are
+    used, picked by their hashes, so fitting takes the same time for any size
+    and a text with many copies neither crowds out others nor is lost.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(*labelled.columns).alias("h"))
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("h"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
     keep = F.lit(False)
     for name, n in totals.items():
         among = 1 << 20
-        part = int(np.ceil(among * min(1.0, max_docs_per_language / n)))
+        part = int(np.ceil(among * min(1.0, max_docs_per_language / n))) if n > max_docs_per_language // 2 else among
         keep = keep | ((F.col("lang") == name) & (F.pmod("h", F.lit(among)) < part))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +122,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
              "counts": pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float32()))})
 
     # four tasks send a vector of fixed length for each language
-    found = rows.where(keep).select("lang", "text").repartition(4).mapInArrow(count, "lang string, counts array<float>")
+    found = rows.where(keep).dropDuplicates(["lang", "h"]).select("lang", "text").repartition(4).mapInArrow(count, "lang string, counts array<float>")
     sums: dict[str, np.ndarray] = {}
-    for r in found.toLocalIterator():
+    for r in found.collect():
         sums[r["lang"]] = sums.get(r["lang"], 0) + np.array(r["counts"])
     languages = tuple(sorted(sums))
     if not languages:

@@ -14,9 +14,13 @@ replaced, all others pass through.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from heapq import merge
+from itertools import accumulate
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -265,12 +269,14 @@ def scan(text: str | None) -> dict:
             starts.append(word_at(at + 1))
             base.add(label)
             at = line.find(f" {phrase} ", at + 1)
-    kept: list[tuple[int, int, str, float]] = []
+    kept: list[tuple[int, int, str, float]] = []  # in order of their starts
     for rule in rules():
         if rule.keyword in line:
-            for m in rule.pattern.finditer(line):
-                if not any(a <= m.start() and m.end() <= b for a, b, *_ in kept):
-                    kept.append((*m.span(), rule.label, rule.certainty))
+            # matches of one rule don't overlap, so each is only compared with those of earlier rules
+            begins, reach = [a for a, *_ in kept], list(accumulate((b for _, b, *_ in kept), max))
+            new = [(*m.span(), rule.label, rule.certainty) for m in rule.pattern.finditer(line)
+                   if not (before := bisect_right(begins, m.start())) or reach[before - 1] < m.end()]
+            kept = list(merge(kept, new, key=itemgetter(0))) if new else kept
     if starts:
         out |= {"n_base": len(starts), "first_word": min(starts), "last_word": max(starts), "base_labels": ",".join(sorted(base))}
     if starts or kept:

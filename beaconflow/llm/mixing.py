@@ -5,12 +5,13 @@ each of its documents. The whole part is given to all; the rest is a
 probability, and those are rounded against each other, so that what one
 document gains others lose and a source's words stay at their target.
 
-Rounding runs in groups of bounded size. From the largest document down, each
-is paired with the smaller ones left in its group: words move at random from
-one side of the pair to the other, in the proportion that keeps both
-expectations, until one side has none or all of its words. A group leaves one
-fractional document at most. Those of all groups of a source form the next
-level of a tree, until one document is left, whose chance is drawn.
+Rounding runs in groups of bounded size. Two sides are paired: words move at
+random from one to the other, in the proportion that keeps both expectations,
+until one side has none or all of its words. At first all documents of a source
+have the same chance, and each is paired with the smaller ones left in its
+group. That leaves one small fractional document of each group at most. Those
+form the next levels of a tree, where two documents at a time are paired, until
+one is left, whose chance is drawn.
 
 All of it is built-in column functions. Results for odd rows: a null text has
 no words, and texts without words are never copied; the null source is one of
@@ -67,10 +68,12 @@ def draw(*of: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*of), 11) / F.lit(float(1 << 53))
 
 
-def round_group(docs: Column) -> Column:
-    """New chances for an array of documents (``size``, ``chance``, ``draw``), the largest first.
+def round_alike(docs: Column) -> Column:
+    """An array of documents of the same chance with new ones, of which one at most is fractional.
 
-    Carries the words and the expected words of the documents still to come.
+    From the largest on, each is paired with all smaller ones together, which
+    keep a common chance; so the one left over is small. Carries the words and
+    the expected words of the documents still to come.
     """
     total = F.aggregate(docs, F.lit(0.0), lambda n, d: n + d["size"])
     expected = F.aggregate(docs, F.lit(0.0), lambda n, d: n + d["size"] * d["chance"])
@@ -88,19 +91,44 @@ def round_group(docs: Column) -> Column:
             rest.alias("words"), (left["expected"] - x * size).alias("expected"), x.alias("own"),
             F.array_append(left["chances"], x).alias("chances")))[0]
 
-    return F.aggregate(docs, start, pair, lambda left: left["chances"])
+    chances = F.aggregate(docs, start, pair, lambda left: left["chances"])
+    return F.transform(F.arrays_zip(docs.alias("doc"), chances.alias("chance")), lambda x: x["doc"].withField("chance", x["chance"]))
+
+
+def round_pairs(docs: Column) -> Column:
+    """An array of documents (``size``, ``chance``, ``draw``) with new chances, of which one at most is fractional.
+
+    Carries the document that is still fractional to the next one.
+    """
+    with_chance = lambda doc, chance: doc.withField("chance", F.when(chance < 1e-9, 0.0).when(chance > 1 - 1e-9, 1.0).otherwise(chance))
+
+    def pair(left: Column, doc: Column) -> Column:
+        open_ = left["open"]
+        gain = F.least(open_["size"] * (1 - open_["chance"]), doc["size"] * doc["chance"])
+        loss = F.least(open_["size"] * open_["chance"], doc["size"] * (1 - doc["chance"]))
+        moved = F.when(doc["draw"] * (gain + loss) < loss, gain).otherwise(-loss)
+        both = F.struct(with_chance(open_, open_["chance"] + moved / open_["size"]).alias("a"),
+                        with_chance(doc, doc["chance"] - moved / doc["size"]).alias("b"))
+        return F.transform(F.array(both), lambda x: F.when(x["a"]["chance"].isin(0.0, 1.0), F.struct(
+            x["b"].alias("open"), F.array_append(left["done"], x["a"]).alias("done"))).otherwise(F.struct(
+                x["a"].alias("open"), F.array_append(left["done"], x["b"]).alias("done"))))[0]
+
+    start = F.struct(docs[0].alias("open"), F.slice(docs, 1, 0).alias("done"))
+    return F.aggregate(F.slice(docs, 2, F.size(docs)), start, pair, lambda left: F.array_append(left["done"], left["open"]))
 
 
 def round_level(docs: DataFrame, level: int) -> DataFrame:
-    """Round ``docs`` in groups of about ``GROUP`` of one source; adds the new ``chance``."""
+    """Round ``docs`` in groups of about ``GROUP`` of one source; adds the new ``chance``.
+
+    On level 0 all documents of a source have the same chance.
+    """
     counts = docs.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("groups"))
     row = F.struct(F.col("size").cast("double").alias("size"), "chance", draw(F.lit(level), "doc_id", "source", "size").alias("draw"), "doc_id", "rows")
     dealt = join_small(docs, counts, ["source"]).withColumn(
         "group", F.pmod(F.xxhash64(F.lit(level), "doc_id", "size"), F.col("groups")))
     grouped = dealt.groupBy("source", "group").agg(F.sort_array(F.collect_list(row), asc=False).alias("docs"))
-    each = grouped.select("source", F.explode(F.arrays_zip("docs", round_group(F.col("docs")).alias("new"))).alias("d"))
-    return each.select(F.col("d.docs.doc_id").alias("doc_id"), "source", F.col("d.docs.size").cast("bigint").alias("size"),
-                       F.col("d.docs.rows").alias("rows"), F.col("d.new").alias("chance"))
+    each = grouped.select("source", F.explode((round_pairs if level else round_alike)(F.col("docs"))).alias("d"))
+    return each.select("d.doc_id", "source", F.col("d.size").cast("bigint").alias("size"), "d.rows", "d.chance")
 
 
 def choose_copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -138,12 +166,13 @@ def choose_copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame, share: float = 1.5) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it, or left out."""
     size, key = free_name(docs, "size"), ["doc_id", "source", "size"]
+    taken = [free_name(docs, f"mix_{k}") for k in (*key, "copies", "copy")]
     sized = docs.withColumn(size, word_count(F.col("text")))
     sizes = materialize(sized.select("doc_id", "source", F.col(size).alias("size")), "mix-sizes")
     copies = choose_copies(sizes, source_targets(sizes, share)).where("copies > 0").select(
-        *[F.col(k).alias(f"mix_{k}") for k in key], F.col("copies").alias("mix_copies"))
-    match = [sized[a].eqNullSafe(copies[f"mix_{b}"]) for a, b in zip(["doc_id", "source", size], key)]
-    repeated = sized.join(copies, match).withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
+        *[F.col(k).alias(t) for k, t in zip((*key, "copies"), taken)])
+    match = [sized[a].eqNullSafe(copies[b]) for a, b in zip(["doc_id", "source", size], taken)]
+    repeated = sized.join(copies, match).withColumn(taken[4], F.explode(F.sequence(F.lit(1), F.col(taken[3]).cast("int"))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

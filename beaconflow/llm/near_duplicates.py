@@ -133,12 +133,13 @@ def verified(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
     def compare(rows: pa.Table) -> list[tuple[int, int]]:
         sets = [shingles(t.as_py(), size) for t in rows["text"]]
+        ids = [i for i, s in zip(rows["id"].to_pylist(), sets) if len(s)]  # an id may also have an empty text
+        sets = [s for s in sets if len(s)]
         lengths = np.array([len(s) for s in sets])
         order = np.argsort(lengths, kind="stable")
         lengths = lengths[order]
         names, numbers = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
         ends, marked = np.cumsum(lengths), np.zeros(len(names), dtype=np.int32)
-        ids = rows["id"].to_pylist()
 
         def linked(i: int, others: np.ndarray) -> np.ndarray:
             near = others[lengths[others] * percent <= lengths[i] * 100]  # others are no smaller than i

@@ -98,8 +98,8 @@ def fit_quality(labelled: DataFrame, features: str = "features", label: str = "q
                 shrink: float = 0.05, pool: float = 0.1) -> QualityModel:
     """Learn from all rows of ``labelled``: statistics of a text and a label of 0 or 1.
 
-    Every task sends one row of sums for each class, so the driver's share
-    doesn't grow with the rows of a task.
+    Every task adds up its rows, and Spark the sums of the tasks, so the driver
+    gets one number for each sum.
     """
     size = len(FEATURES)
 
@@ -114,8 +114,9 @@ def fit_quality(labelled: DataFrame, features: str = "features", label: str = "q
 
     rows = labelled.select(F.col(features).alias("x"), F.col(label).cast("int").alias("y")).where("x is not null and y in (0, 1)")
     total = np.zeros((2, 1 + size + size * size))
-    for r in rows.mapInArrow(add_up, "y bigint, sums array<double>").toLocalIterator():
-        total[r["y"]] += r["sums"]
+    sums = rows.mapInArrow(add_up, "y bigint, sums array<double>").select("y", F.posexplode("sums").alias("at", "value"))
+    for r in sums.groupBy("y", "at").agg(F.sum("value").alias("value")).collect():
+        total[r["y"], r["at"]] = r["value"]
     n = total[:, 0]
     if n.min() == 0:
         return QualityModel(())

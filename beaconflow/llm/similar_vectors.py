@@ -216,8 +216,9 @@ def audit(vectors: DataFrame, counts: DataFrame, least: float) -> float:
         yield pa.RecordBatch.from_pydict({"n": pa.array([total.tolist()], pa.list_(pa.int64()))})
 
     total = np.full(len(some), -1)  # each meets itself
-    for r in vectors.select("vector").mapInArrow(run, "n array<bigint>").toLocalIterator():
-        total += r["n"]
+    sums = vectors.select("vector").mapInArrow(run, "n array<bigint>").select(F.posexplode("n").alias("at", "n"))
+    for r in sums.groupBy("at").agg(F.sum("n").alias("n")).collect():
+        total[r["at"]] += r["n"]
     weight = np.array([sizes.get(k, 0) for k in range(3)])[kinds] / np.bincount(kinds, minlength=3)[kinds]
     share = np.minimum(found, total) / np.maximum(total, 1)
     linked = [total > 0, (total > 0) & (total <= FEW)]

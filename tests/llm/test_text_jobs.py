@@ -79,6 +79,31 @@ def test_languages_are_told_apart_on_unseen_texts(docs, spark):
     assert odd[305].lang_pred != "und" and all(0 <= r.score <= 1 for r in odd.values())
 
 
+def test_a_text_with_many_copies_neither_crowds_out_others_nor_is_lost(spark):
+    copied = [(prose("de", 20, 1), "de")] * 5000
+    table = spark.createDataFrame(copied + [(prose("en", 20, k), "en") for k in range(900)], "text string, lang string")
+    model = language.fit_languages(table, max_docs_per_language=100)
+    assert model.languages == ("de", "en")
+    assert model.score(prose("de", 40, 77))[0] == "de" and model.score(prose("en", 40, 78))[0] == "en"
+
+
+def test_long_license_texts_take_time_in_proportion():
+    """Each name lies inside its notice, which suppresses it, a hundred thousand times."""
+    found = licenses.scan("licensed under the apache license version 2 0 and the isc license " * 20_000)
+    assert found["n_base"] == 20_000 and {m["label"] for m in found["matches"]} == {"apache-2", "isc"}
+
+
+def test_license_matches_inside_others_are_dropped():
+    text = " ".join(random.Random(5).choices(["licensed under the mit license", "gpl", "gnu general public license version 3", "under the apache license", "cc by nc 4 0", "x"], k=300))
+    kept = []
+    line = f" {text} "
+    for rule in licenses.rules():
+        for m in rule.pattern.finditer(line) if rule.keyword in line else ():
+            if not any(a <= m.start() and m.end() <= b for a, b, _ in kept):
+                kept.append((*m.span(), rule.label))
+    assert [m["label"] for m in licenses.scan(text)["matches"]] == [label for *_, label in sorted(kept)]
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 12])
 def test_codewords_differ(n):
     code = language.codewords(n)
@@ -221,6 +246,27 @@ def test_mixing_meets_its_targets(spark):
     assert all(abs(taken[s] - r.target) <= 0.02 * r.source_size + 20 for s, r in targets.items())
 
 
+def test_documents_keep_their_own_chances_on_every_level(spark):
+    table = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.lit("s").alias("source"), (50 + F.col("id") % 90).alias("size"), F.lit(1).cast("bigint").alias("rows"),
+        F.when(F.col("id") % 2 == 0, 0.9).otherwise(0.2).alias("chance"))
+    rounded = mixing.round_level(table, 1).groupBy(F.col("doc_id") % 2).agg(F.avg("chance")).collect()
+    assert dict(map(tuple, rounded)) == {0: pytest.approx(0.9, abs=0.02), 1: pytest.approx(0.2, abs=0.02)}
+
+
+def test_mixing_leaves_columns_with_its_own_names_alone(spark):
+    docs = spark.createDataFrame([(k, "a b c", "s", k, f"t{k}") for k in range(8)], "doc_id int, text string, source string, mix_copies int, mix_copy string")
+    mixed = mixing.mix_sources(docs).collect()
+    assert len(mixed) == 12 and all((r.mix_copies, r.mix_copy) == (r.doc_id, f"t{r.doc_id}") for r in mixed)
+
+
+def test_an_id_may_have_a_text_and_none(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (1, None), (1, ""), (2, text + " more"), (3, "something else")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found if r.n_shingles) == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     texts = {i: t for i, t, *_ in rows if i is not None}
     sets = {}

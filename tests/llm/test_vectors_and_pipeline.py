@@ -65,4 +65,23 @@ def test_pipeline_keeps_document_columns_until_the_last_stage(spark, sf0001):
     for name, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, sf0001)
         assert docs.columns == columns and 0 < docs.count() <= left, name
-    assert set(columns) < set(corpus_pipeline.run(spark, sf0001).columns)
+    whole = corpus_pipeline.run(spark, sf0001)
+    assert set(columns) < set(whole.columns) and whole.where("intact").count() == whole.count() > 0
+
+
+def test_pipeline_takes_odd_rows(spark, scratch_dir):
+    """Rows made up for the test: null, empty and repeated ones, without labels, and an empty table."""
+    text = "the thing that the others were thinking of when {} went there with them in the rain"
+    rows = [(k, text.format(f"w{k} x{k * 7} y{k * 3} z{k}"), "en", None if k % 2 else "s", "mine") for k in range(12)]
+    rows += [(50, None, "en", "s", ""), (51, "", None, "s", ""), (52, "12 34", None, None, ""), rows[3], rows[3], (3, "other words " * 9, "en", "s", "")]
+    rows += [(None, "no id but quite a few words of text here", "en", "s", "")] * 2
+    schema = "doc_id bigint, text string, lang string, source string, mix_copies string"
+    spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    for some in (rows, []):
+        spark.createDataFrame(some, schema).write.mode("overwrite").parquet(f"{scratch_dir}/documents.parquet")
+        docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+        for _, stage in corpus_pipeline.STAGES[:3]:
+            docs = stage(spark, docs, scratch_dir)
+        ids = [r.doc_id for r in docs.collect()]
+        assert len(ids) == len(set(ids)) and set(ids) == ({None, *range(12)} if some else set())
+        assert corpus_pipeline.run(spark, scratch_dir).where("not intact").count() == 0
