@@ -288,7 +288,9 @@ def decode(df: DataFrame, ranks_file: bytes, ids: str = "ids", decoded: str = "d
                 if rows.null_count:
                     rows = pa.array([r or [] for r in rows.to_pylist()], rows.type)
                 found = rows.flatten().to_numpy()
-                text = take_runs(line, ends[found], sizes[found])
+                # some tokens at a time, since each of their bytes takes eight while it is looked up
+                parts = (found[a:a + (1 << 17)] for a in range(0, len(found), 1 << 17))
+                text = b"".join(take_runs(line, ends[part], sizes[part]).tobytes() for part in parts)
                 row_ends = np.concatenate([[0], np.cumsum(sizes[found])])[rows.offsets.to_numpy() - rows.offsets[0].as_py()]
                 yield pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(rows), [None, pa.py_buffer(row_ends.astype(np.int64)), pa.py_buffer(text)]).cast(pa.binary())
