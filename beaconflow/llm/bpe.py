@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, tokenizer_file
+from .common import documents, tokenizer_file, with_fields
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space beside other white space, or the character that marks chunks.
@@ -260,6 +260,22 @@ def some_texts(values: pa.Array, size: int = 1 << 19) -> Iterator[list[str]]:
         yield group
 
 
+class Decoder:
+    """Looks up the bytes of token ids."""
+
+    def __init__(self, ranks_file: bytes):
+        tokens = token_bytes(ranks_file)
+        self.line, self.sizes = np.frombuffer(b"".join(tokens), dtype=np.uint8), np.array([len(t) for t in tokens])
+        self.ends = np.cumsum(self.sizes)
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The bytes of all ``ids``, and how many there are up to each of ``ends``."""
+        # some tokens at a time, since each of their bytes takes eight while it is looked up
+        parts = (ids[a:a + (1 << 17)] for a in range(0, len(ids), 1 << 17))
+        text = b"".join(take_runs(self.line, self.ends[part], self.sizes[part]).tobytes() for part in parts)
+        return text, np.concatenate([[0], np.cumsum(self.sizes[ids])])[ends]
+
+
 def encode(df: DataFrame, ranks_file: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ids of every row's whole text. ``ranks_file`` holds a base64 token and its rank a line."""
 
@@ -274,24 +290,39 @@ def encode(df: DataFrame, ranks_file: bytes, text: str = "text", ids: str = "ids
     return df.withColumn(ids, to_ids(F.col(text)))
 
 
+def encode_and_check(df: DataFrame, ranks_file: bytes, text: str = "text") -> DataFrame:
+    """Add the token ``ids`` of every row's whole text, and whether they decode to it (``intact``).
+
+    Both in one Python worker, which holds less than one for each would.
+    """
+
+    @F.arrow_udf("ids array<int>, intact boolean")
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words, decoder = encoder(ranks_file), Decoder(ranks_file)
+        for batch in batches:
+            for texts in some_texts(batch):
+                found, ends = words.encode(texts)
+                ends = np.concatenate([[0], ends])
+                decoded, at = decoder.decode(found, ends)
+                intact = [decoded[a:b] == t.encode() for a, b, t in zip(at, at[1:], texts)]
+                ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
+                yield pa.StructArray.from_arrays([ids, pa.array(intact)], ["ids", "intact"])
+
+    return with_fields(df, to_ids(F.col(text)), ["ids", "intact"])
+
+
 def decode(df: DataFrame, ranks_file: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids of every row stand for; null ids stand for none."""
 
     @F.arrow_udf("binary")
     def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = token_bytes(ranks_file)
-        line, sizes = np.frombuffer(b"".join(tokens), dtype=np.uint8), np.array([len(t) for t in tokens])
-        ends = np.cumsum(sizes)
+        decoder = Decoder(ranks_file)
         for batch in batches:
             for k in range(0, len(batch), 250):
                 rows = batch[k:k + 250]
                 if rows.null_count:
                     rows = pa.array([r or [] for r in rows.to_pylist()], rows.type)
-                found = rows.flatten().to_numpy()
-                # some tokens at a time, since each of their bytes takes eight while it is looked up
-                parts = (found[a:a + (1 << 17)] for a in range(0, len(found), 1 << 17))
-                text = b"".join(take_runs(line, ends[part], sizes[part]).tobytes() for part in parts)
-                row_ends = np.concatenate([[0], np.cumsum(sizes[found])])[rows.offsets.to_numpy() - rows.offsets[0].as_py()]
+                text, row_ends = decoder.decode(rows.flatten().to_numpy(), rows.offsets.to_numpy() - rows.offsets[0].as_py())
                 yield pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), len(rows), [None, pa.py_buffer(row_ends.astype(np.int64)), pa.py_buffer(text)]).cast(pa.binary())
 

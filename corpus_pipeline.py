@@ -71,9 +71,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of every document, and whether they decode to its text."""
     with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as f:
         ranks_file = f.read()
-    decoded = bpe.decode(bpe.encode(docs, ranks_file), ranks_file)
-    return decoded.withColumn("n_tokens", F.size("ids")).withColumn(
-        "intact", F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).drop("decoded")
+    return bpe.encode_and_check(docs, ranks_file).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

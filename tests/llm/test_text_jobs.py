@@ -136,6 +136,12 @@ def test_bpe_equals_the_public_encoder(docs, rows):
         assert r.digest == hashlib.sha256(",".join(map(str, expected)).encode()).hexdigest()
 
 
+def test_checked_ids_are_those_of_the_encoder(docs):
+    raw = open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb").read()
+    both = bpe.encode_and_check(bpe.encode(docs, raw, ids="alone"), raw).collect()
+    assert both and all(r.intact and r.ids == r.alone for r in both)
+
+
 def test_unigram_counts_equal_a_cut_without_a_trie():
     scores = {b"a": -2.0, b"b": -2.0, b"ab": -2.5, b"aba": -3.5, b"c": -1.0, b"bc": -2.9}
 
