@@ -7,14 +7,14 @@ k-means on the (much smaller) per-user feature table.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import web
 from ..functions.timestamps import seconds_between, utc_day
+from ..session import materialize, temporary_tables
 from .analytics import ORDER_COMPLETED, PAGEVIEW
 
 SEGMENT_FEATURES = ("active_days", "sessions", "events_per_session", "orders")
@@ -32,29 +32,44 @@ def user_features(events: DataFrame) -> DataFrame:
         "events_per_session", F.col("events") / F.greatest(F.col("sessions"), F.lit(1)))
 
 
+def _rounded_log(name: str) -> Column:
+    return F.round(F.log1p(F.col(name).cast("double")), 1)
+
+
 def user_segments(events: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster users on log-scaled, standardised behaviour features.
 
-    Returns ``user_id``, the features and ``segment`` (0..k-1, ordered by
-    the segment's mean events per session, so numbering is stable).
+    Users with equal rounded features count as one weighted point. The points
+    are few, and they reach k-means in a fixed order, so the segments depend
+    neither on how the events are partitioned nor on shuffle settings.
+    Returns ``user_id``, the features and ``segment`` (0..k-1, by rising
+    events per session at the segment's centre).
     """
-    feats = user_features(events)
-    logged = feats.select(
-        "user_id", *SEGMENT_FEATURES,
-        *[F.log1p(F.col(c).cast("double")).alias(f"_l_{c}") for c in SEGMENT_FEATURES],
-    )
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=[f"_l_{c}" for c in SEGMENT_FEATURES], outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed),
-    ])
-    model = pipeline.fit(logged)
-    clustered = model.transform(logged)
-    order = clustered.groupBy("_cluster").agg(F.avg("events_per_session").alias("_depth"))
-    # k rows: number the clusters by depth so segment ids do not depend on k-means' labels
-    ranked = order.select("_cluster", (F.rank().over(Window.orderBy("_depth", "_cluster")) - 1).alias("segment"))
-    return clustered.join(F.broadcast(ranked), "_cluster").select(
-        "user_id", "active_days", "sessions", "events_per_session", "orders", F.col("segment").cast("int"))
+    logs = [f"_l_{c}" for c in SEGMENT_FEATURES]
+    users = user_features(events).select(
+        "user_id", *SEGMENT_FEATURES, *[_rounded_log(c).alias(f"_l_{c}") for c in SEGMENT_FEATURES])
+    result = ("user_id", *SEGMENT_FEATURES)
+    with temporary_tables(events.sparkSession):
+        points = materialize(
+            users.groupBy(*logs).agg(F.count(F.lit(1)).cast("double").alias("_users")).coalesce(1).sortWithinPartitions(*logs),
+            "segment-points").coalesce(1).sortWithinPartitions(*logs)
+        total, *moments = points.agg(
+            F.sum("_users"),
+            *[F.sum(F.col("_users") * F.col(c)) for c in logs],
+            *[F.sum(F.col("_users") * F.col(c) * F.col(c)) for c in logs]).first()
+        if not total:
+            return users.select(*result, F.lit(None).cast("int").alias("segment"))
+        means = [m / total for m in moments[:len(logs)]]
+        spreads = [max(s / total - m * m, 0.0) ** 0.5 or 1.0 for m, s in zip(means, moments[len(logs):])]
+        scaled = [((F.col(c) - m) / s).alias(c) for c, m, s in zip(logs, means, spreads)]
+        assembler = VectorAssembler(inputCols=logs, outputCol="_features")
+        model = KMeans(featuresCol="_features", predictionCol="_cluster", weightCol="_users", k=k, seed=seed).fit(
+            assembler.transform(points.select("_users", *scaled)))
+    depth = SEGMENT_FEATURES.index("events_per_session")
+    centers = [tuple(c) for c in model.clusterCenters()]
+    ranks = {c: i for i, c in enumerate(sorted(range(len(centers)), key=lambda c: (centers[c][depth], centers[c])))}
+    segment = F.element_at(F.array(*[F.lit(ranks[c]) for c in range(len(centers))]), F.col("_cluster") + 1)
+    return model.transform(assembler.transform(users.select(*result, *scaled))).select(*result, segment.alias("segment"))
 
 
 def bot_traffic_scores(events: DataFrame, requests: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ import hashlib
 import posixpath
 import re
 import uuid
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import web
 from ..functions.timestamps import seconds_between, utc_day, utc_minute, with_iso_timestamp
-from ..operators import analytics, capture, identity, ingest, load, segments
+from ..operators import analytics, automation, capture, identity, ingest, load, members, segments
 from ..session import checkpoint_dir
 from ..sources.tables import read_stream, read_table
 from ..streaming import client_calls
@@ -604,6 +604,22 @@ def bot_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.bot_traffic_scores(_events(spark, data_dir), _requests(spark, data_dir))
 
 
+def automated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that a session of the second site is run by a script, learned from reviewed sessions."""
+    return automation.automated_sessions(
+        read_table(spark, data_dir, "site_events"), read_table(spark, data_dir, "session_reviews"))
+
+
+def order_likelihood(spark: SparkSession, data_dir: str, cutoff: datetime | None = None) -> DataFrame:
+    """Chance that each member orders in the ten days from ``cutoff``, by their history before it."""
+    return members.order_likelihood(read_table(spark, data_dir, "member_events"), cutoff)
+
+
+def products_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that members put in the cart together, for recommendations."""
+    return members.products_together(read_table(spark, data_dir, "member_events"))
+
+
 def session_gap_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits of a site whose browsers never rotate the session cookie."""
     return analytics.session_gap_split(read_table(spark, data_dir, "site_events"))

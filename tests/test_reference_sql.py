@@ -9,7 +9,8 @@ from beaconflow.plans import queries as jobs
 from beaconflow.plans.oracle import ORACLE_SQL
 from compare import assert_same_rows
 
-TABLES = ("requests", "stream_records", "client_actions", "tracked_events", "identifies", "catalog_columns", "site_events")
+TABLES = ("requests", "stream_records", "client_actions", "tracked_events", "identifies", "catalog_columns", "site_events",
+          "member_events")
 
 
 def duck_rows(data_dir: str, sql: str):
