@@ -13,6 +13,8 @@ from ..session import materialize
 
 #: Members of a group that meet in one task, about; larger groups are compared block by block.
 BLOCK = 1500
+#: Members of a larger group, about, that meet all others in the first pass.
+PIVOTS = 16
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -45,18 +47,6 @@ def components(edges: DataFrame) -> DataFrame:
     return roots.join(least, "to").select("id", F.least("least", "to").alias("component"))
 
 
-def cells(size: Column, member: Column) -> Column:
-    """The cells in which a member of a group of ``size`` meets the others.
-
-    A group of up to ``BLOCK`` members has one cell. The members of a larger
-    one are dealt into blocks, and each pair of blocks has a cell, so that
-    every two members meet and no task holds more than two blocks.
-    """
-    blocks = F.ceil(size / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64(member), blocks).cast("int")
-    return F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-
-
 def by_group(rows: DataFrame, keys: list[str], compare: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
     """Edges ``a``, ``b`` that ``compare`` finds among the rows of each group, which has to be of bounded size."""
 
@@ -69,6 +59,48 @@ def by_group(rows: DataFrame, keys: list[str], compare: Callable[[pa.Table], lis
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a bigint, b bigint")
 
 
+def connect(
+    members: DataFrame, keys: list[str], compare: Callable[[pa.Table], list[tuple[int, int]]],
+    load: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
+    """Edges that connect what ``compare`` links inside each group of ``members`` (``keys``, ``id``, group size ``n``).
+
+    ``load`` adds the columns that are compared; ``members`` itself is read several times.
+
+    A group of up to ``BLOCK`` members is compared at once. The members of a
+    larger one are dealt into blocks, and a few of them visit every block. In
+    a group of near copies that connects nearly all. Only members outside the
+    largest part so far still have to meet all others, so the work grows with
+    the group and not with its square, and no link between two parts is lost.
+    """
+    def dealt(seed: int, size: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.greatest(size, F.lit(1))).cast("int")
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    visits = (F.col("n") > BLOCK) & (dealt(1, F.col("n")) < PIVOTS)
+    first = F.when(visits, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(dealt(2, blocks)))
+    edges = materialize(by_group(load(members.withColumn("cell", F.explode(first))), [*keys, "cell"], compare), "near-edges")
+    large = members.where(F.col("n") > BLOCK)
+    if large.isEmpty():
+        return edges
+
+    parts = components(edges).withColumnRenamed("component", "part")
+    placed = large.select(*keys, "id", "n").distinct().join(parts, "id", "left")
+    placed = materialize(placed.withColumn("part", F.coalesce("part", "id")), "parts")
+    counted = placed.groupBy(*keys, "part").agg(F.count(F.lit(1)).alias("size"))
+    largest = counted.groupBy(*keys).agg(
+        F.max_by("part", F.struct("size", "part")).alias("largest"), (F.sum("size") - F.max("size")).alias("outside"))
+    outside = F.ceil(F.col("outside") / BLOCK).cast("int")
+    every, other = F.sequence(F.lit(0), outside - 1), F.sequence(F.lit(0), blocks - 1)
+    own = F.transform(every, lambda o: dealt(2, blocks) * outside + o)
+    met = F.transform(other, lambda b: b * outside + dealt(3, outside))
+    cells = (
+        placed.join(largest.where("outside > 0"), keys)
+        .select(*keys, "id", F.explode(F.when(F.col("part") == F.col("largest"), own).otherwise(F.array_union(own, met))).alias("cell"))
+    )
+    return edges.unionByName(by_group(load(large.join(cells, [*keys, "id"])), [*keys, "cell"], compare))
+
+
 def groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The runs of rows with equal keys in sorted batches."""
     open_: list[pa.RecordBatch] = []

@@ -12,9 +12,9 @@
 4. Inside each group full shingle sets are compared exactly. Links that hold
    give the final components.
 
-Lists and groups of any size are compared block by block, so that every two
-members meet but no task holds an unbounded group, and only connecting edges
-leave a task, never all pairs.
+Lists and groups of any size are compared block by block, so that no task
+holds an unbounded group. Only what isn't connected yet has to meet all other
+members, and only connecting edges leave a task, never all pairs.
 
 Results for odd rows: a null or empty text has no shingles and is linked with
 nothing; a text of fewer words than a shingle has one shingle of all its
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .common import documents
-from .links import by_group, cells, components, spanning
+from .links import components, connect, spanning
 
 COORDINATES = 32
 #: Two sets with a Jaccard similarity of 0.85 agree in fewer coordinates once in fifty thousand times.
@@ -107,12 +107,12 @@ def candidates(sets: DataFrame) -> DataFrame:
     shared = posted.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     entry = F.struct("n", "coordinate", "value")
     listed = posted.join(shared, ["coordinate", "value"]).groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    listed = materialize(listed.where(F.size("entries") >= MATCHES), "entries")
     # entries that one set alone has come first in the order by rarity, and match nothing
-    prefix = F.col("entries").getItem(0).isNotNull() & (F.size("entries") >= MATCHES)
     rarest = F.slice("entries", 1, F.size("entries") - MATCHES + 1)
-    postings = listed.where(prefix).select("id", "entries", F.explode(rarest).alias("e"))
-    dealt = postings.select(
-        F.col("e.coordinate").alias("coordinate"), F.col("e.value").alias("value"), F.explode(cells(F.col("e.n"), F.col("id"))).alias("cell"),
+    postings = listed.select("id", "entries", F.explode(rarest).alias("e"))
+    lists = postings.select(
+        F.col("e.coordinate").alias("coordinate"), F.col("e.value").alias("value"), F.col("e.n").alias("n"),
         "id", F.col("entries.coordinate").alias("at"), F.col("entries.value").alias("values"))
 
     def compare(rows: pa.Table) -> list[tuple[int, int]]:
@@ -122,13 +122,13 @@ def candidates(sets: DataFrame) -> DataFrame:
         slots[np.repeat(np.arange(rows.num_rows), np.diff(at.offsets)), at.flatten()] = values + (1 << 32)  # 0: nothing posted
         return spanning(rows["id"].to_pylist(), lambda i, others: ((slots[others] == slots[i]) & (slots[i] != 0)).sum(1) >= MATCHES)
 
-    return by_group(dealt, ["coordinate", "value", "cell"], compare)
+    return connect(lists, ["coordinate", "value"], compare)
 
 
 def verified(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges that connect what exact links connect, inside candidate groups (``id``, ``component``)."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    members = groups.join(sizes, "component").select("id", "component", F.explode(cells(F.col("n"), F.col("id"))).alias("cell"))
+    members = groups.join(sizes, "component")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
 
     def compare(rows: pa.Table) -> list[tuple[int, int]]:
@@ -156,7 +156,7 @@ def verified(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         return spanning([ids[k] for k in order], linked)
 
     # members grow with the corpus, so texts meet them by a shuffle at every size
-    return by_group(texts.join(members.hint("shuffle_merge"), "id"), ["component", "cell"], compare)
+    return connect(members, ["component"], compare, lambda some: texts.join(some.hint("shuffle_merge"), "id"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
