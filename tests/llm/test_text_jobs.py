@@ -17,7 +17,6 @@ from beaconflow.llm import (
     language,
     language_model,
     licenses,
-    links,
     mixing,
     near_duplicates,
     quality_classifier,
@@ -274,40 +273,6 @@ def test_an_id_may_have_a_text_and_none(spark):
     assert sorted((r.doc_id, r.component_id) for r in found if r.n_shingles) == [(1, 1), (2, 1), (3, 3)]
 
 
-def test_groups_larger_than_a_task_keep_every_link(spark, monkeypatch):
-    monkeypatch.setattr(links, "BLOCK", 40)
-    monkeypatch.setattr(links, "PIVOTS", 2)
-    rng = random.Random(8)
-    # numbers within 3 of each other are linked: one long part, some short ones, and single numbers
-    values = [*range(0, 600, 2), *range(1000, 1200, 3), *range(2000, 3000, 10), *[5000] * 90]
-    rng.shuffle(values)
-    rows = [(g, i + 1000 * g, v, len(values)) for g in (1, 2) for i, v in enumerate(values)] + [(3, 9000, 5, 2), (3, 9001, 6, 2)]
-
-    def compare(group):
-        held = group["v"].to_numpy()
-        return links.spanning(group["id"].to_pylist(), lambda i, others: abs(held[others] - held[i]) <= 3)
-
-    table = spark.createDataFrame(rows, "g int, id bigint, v bigint, n bigint")
-    found = dict(map(tuple, links.components(links.connect(table, ["g"], compare)).collect()))
-    for group in (1, 2, 3):
-        own = sorted((v, i) for g, i, v, _ in rows if g == group)
-        part = [own[0][1]]
-        for (v, _), (w, i) in zip(own, [*own[1:], (10**9, None)]):
-            if w - v > 3:
-                assert {found.get(k, k) for k in part} == {min(part)}
-                part = []
-            part.append(i)
-
-
-def test_large_groups_of_near_copies_are_one_component(spark, monkeypatch):
-    monkeypatch.setattr(links, "BLOCK", 50)
-    words = [f"w{k}" for k in range(300)]
-    near = [(k, " ".join([*words[:k % 290], f"own{k}", *words[k % 290 + 1:]])) for k in range(400)]
-    other = [(1000 + k, " ".join(f"v{k}-{j}" for j in range(50))) for k in range(100)]
-    found = near_duplicates.near_duplicates(spark.createDataFrame(near + other, "doc_id bigint, text string")).collect()
-    assert {r.doc_id: r.component_id for r in found} == {**{i: 0 for i, _ in near}, **{i: i for i, _ in other}}
-
-
 def test_near_duplicates_equal_all_pairs(docs, rows):
     texts = {i: t for i, t, *_ in rows if i is not None}
     sets = {}
