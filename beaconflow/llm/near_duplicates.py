@@ -12,9 +12,9 @@
 4. Inside each group full shingle sets are compared exactly. Links that hold
    give the final components.
 
-Lists and groups of any size are compared block by block, so that every two
-members meet but no task holds an unbounded group, and only connecting edges
-leave a task, never all pairs.
+No task holds an unbounded list or group. The members of a large one are
+compared with a few of them first, and then only those not connected yet with
+all others. Only connecting edges leave a task, never all pairs.
 
 Results for odd rows: a null or empty text has no shingles and is linked with
 nothing; a text of fewer words than a shingle has one shingle of all its
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .common import documents
-from .links import by_group, cells, components, spanning
+from .links import Linked, components, connecting
 
 COORDINATES = 32
 #: Two sets with a Jaccard similarity of 0.85 agree in fewer coordinates once in fifty thousand times.
@@ -108,55 +108,53 @@ def candidates(sets: DataFrame) -> DataFrame:
     entry = F.struct("n", "coordinate", "value")
     listed = posted.join(shared, ["coordinate", "value"]).groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     # entries that one set alone has come first in the order by rarity, and match nothing
-    prefix = F.col("entries").getItem(0).isNotNull() & (F.size("entries") >= MATCHES)
+    listed = materialize(listed.where(F.size("entries") >= MATCHES), "entries")
     rarest = F.slice("entries", 1, F.size("entries") - MATCHES + 1)
-    postings = listed.where(prefix).select("id", "entries", F.explode(rarest).alias("e"))
-    dealt = postings.select(
-        F.col("e.coordinate").alias("coordinate"), F.col("e.value").alias("value"), F.explode(cells(F.col("e.n"), F.col("id"))).alias("cell"),
-        "id", F.col("entries.coordinate").alias("at"), F.col("entries.value").alias("values"))
+    agreeing = [F.col("entries.coordinate").alias("at"), F.col("entries.value").alias("values")]
+    postings = listed.select("id", *agreeing, F.explode(rarest).alias("e"))
+    lists = postings.select((F.col("e.coordinate") * F.lit(1 << 32) + F.col("e.value")).alias("group"), F.col("e.n").alias("n"), "id", "at", "values")
 
-    def compare(rows: pa.Table) -> list[tuple[int, int]]:
+    def linker(rows: pa.Table) -> tuple[np.ndarray, Linked]:
         slots = np.zeros((rows.num_rows, COORDINATES), dtype=np.int64)
         at = rows["at"].combine_chunks()
         values = rows["values"].combine_chunks().flatten().to_numpy().astype(np.int64)
         slots[np.repeat(np.arange(rows.num_rows), np.diff(at.offsets)), at.flatten()] = values + (1 << 32)  # 0: nothing posted
-        return spanning(rows["id"].to_pylist(), lambda i, others: ((slots[others] == slots[i]) & (slots[i] != 0)).sum(1) >= MATCHES)
+        return np.arange(rows.num_rows), lambda i, others: ((slots[others] == slots[i]) & (slots[i] != 0)).sum(1) >= MATCHES
 
-    return by_group(dealt, ["coordinate", "value", "cell"], compare)
+    return connecting(lists, listed.select("id", *agreeing), linker)
 
 
 def verified(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges that connect what exact links connect, inside candidate groups (``id``, ``component``)."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    members = groups.join(sizes, "component").select("id", "component", F.explode(cells(F.col("n"), F.col("id"))).alias("cell"))
+    members = groups.join(sizes, "component").select("id", F.col("component").alias("group"), "n")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
 
-    def compare(rows: pa.Table) -> list[tuple[int, int]]:
+    def linker(rows: pa.Table) -> tuple[np.ndarray, Linked]:
         sets = [shingles(t.as_py(), size) for t in rows["text"]]
-        ids = [i for i, s in zip(rows["id"].to_pylist(), sets) if len(s)]  # an id may also have an empty text
-        sets = [s for s in sets if len(s)]
         lengths = np.array([len(s) for s in sets])
         order = np.argsort(lengths, kind="stable")
+        order = order[lengths[order] > 0]  # an id may also have an empty text
         lengths = lengths[order]
-        names, numbers = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
+        names, numbers = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *[sets[k] for k in order]]), return_inverse=True)
         ends, marked = np.cumsum(lengths), np.zeros(len(names), dtype=np.int32)
+        starts = ends - lengths
 
         def linked(i: int, others: np.ndarray) -> np.ndarray:
-            near = others[lengths[others] * percent <= lengths[i] * 100]  # others are no smaller than i
-            out = np.zeros(len(others), dtype=bool)
+            out = (lengths[others] * percent <= lengths[i] * 100) & (lengths[i] * percent <= lengths[others] * 100)
+            near = others[out]
             if len(near):
-                marked[numbers[ends[i] - lengths[i]:ends[i]]] = 1
+                marked[numbers[starts[i]:ends[i]]] = 1
                 low, high = near[0], near[-1]
-                common = np.add.reduceat(marked[numbers[ends[low] - lengths[low]:ends[high]]],
-                                         (ends - lengths)[low:high + 1] - (ends - lengths)[low])[near - low]
-                marked[numbers[ends[i] - lengths[i]:ends[i]]] = 0
-                out[:len(near)] = 100 * common >= percent * (lengths[i] + lengths[near] - common)
+                common = np.add.reduceat(marked[numbers[starts[low]:ends[high]]], starts[low:high + 1] - starts[low])[near - low]
+                marked[numbers[starts[i]:ends[i]]] = 0
+                out[out] = 100 * common >= percent * (lengths[i] + lengths[near] - common)
             return out
 
-        return spanning([ids[k] for k in order], linked)
+        return order, linked
 
     # members grow with the corpus, so texts meet them by a shuffle at every size
-    return by_group(texts.join(members.hint("shuffle_merge"), "id"), ["component", "cell"], compare)
+    return connecting(texts.join(members.hint("shuffle_merge"), "id"), texts, linker)
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -283,6 +284,23 @@ def test_large_groups_of_near_copies_are_one_component(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in found} == {**{i: 0 for i, _ in near}, **{i: i for i, _ in other}}
 
 
+@pytest.mark.parametrize("reach, step, components", [(400, 1, 1), (1, 1, 1), (150, 200, 2), (0, 1, 400)])
+def test_links_in_large_groups_connect_what_all_pairs_do(spark, monkeypatch, reach, step, components):
+    """Numbers are linked up to a distance of ``reach``; the later half of them lies ``step`` further on."""
+    monkeypatch.setattr(links, "BLOCK", 60)
+    places = [k + (step if k >= 200 else 1) for k in range(400)]
+
+    def linker(rows):
+        place = rows["place"].to_numpy()
+        return np.arange(len(place)), lambda i, others: abs(place[others] - place[i]) <= reach
+
+    table = spark.createDataFrame(list(enumerate(places)), "id bigint, place bigint")
+    edges = links.connecting(table.selectExpr("*", "7L as group", "400L as n"), table, linker)
+    found = {r.id: r.component for r in links.components(edges).collect()}
+    expected = {k: 0 if components == 1 or k < 200 else 200 for k in range(400)} if components < 400 else {k: k for k in range(400)}
+    assert {k: found.get(k, k) for k in range(400)} == expected
+
+
 def test_near_duplicates_equal_all_pairs(docs, rows):
     texts = {i: t for i, t, *_ in rows if i is not None}
     sets = {}
