@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .values import computed_once
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -167,11 +169,10 @@ def with_iso_timestamp(df: DataFrame, text, out: str) -> DataFrame:
     shapes after ``+`` or ``-``. ``Z`` stands for ``+00:00``; no offset means
     UTC. Dates and times must exist (no 30 February, no 24:00).
 
-    The regex fields, their integer values and the date's midnight are
-    materialised in projections of their own, so the arithmetic that follows
-    reads columns instead of repeating the regex or the date construction.
+    The regex fields, their integer values and the date's midnight are each
+    computed once for a row, also where a filter on ``out`` repeats its expression.
     """
-    parts, nums, midnight = f"_{out}_fields", f"_{out}_numbers", f"_{out}_midnight"
-    staged = df.withColumn(parts, iso_fields(text)).withColumn(nums, _numbers(F.col(parts)))
-    staged = staged.withColumn(midnight, _midnight(F.col(nums)))
-    return staged.withColumn(out, _assemble(F.col(parts), F.col(nums), F.col(midnight))).drop(parts, nums, midnight)
+    def read(parts: Column) -> Column:
+        return computed_once(_numbers(parts), lambda nums: computed_once(_midnight(nums), lambda midnight: _assemble(parts, nums, midnight)))
+
+    return df.withColumn(out, computed_once(iso_fields(text), read))

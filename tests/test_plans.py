@@ -42,3 +42,16 @@ def test_flagship_reads_only_its_columns(spark):
 def test_reports_run_without_python(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, str(data_root() / "sf0.01")))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+#: Filtered results of parsed calls and records.
+FILTERED = {
+    "discover_keys": jobs.discover_keys,
+}
+
+
+@pytest.mark.parametrize("name", FILTERED)
+def test_filters_do_not_repeat_the_parsing(spark, name):
+    plan = FILTERED[name](spark, str(data_root() / "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert plan.count("regexp_replace(") <= 12  # two for each reading of a clock
