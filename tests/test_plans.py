@@ -50,6 +50,7 @@ FILTERED = {
     "discover_keys": jobs.discover_keys,
     "new_columns": jobs.new_columns,
     "shard_assignment": jobs.shard_assignment,
+    "publish_envelopes": lambda spark, data_dir: jobs._published(spark, data_dir, jobs.DEFAULT_SHARDS),
 }
 
 
