@@ -51,6 +51,7 @@ FILTERED = {
     "new_columns": jobs.new_columns,
     "shard_assignment": jobs.shard_assignment,
     "publish_envelopes": lambda spark, data_dir: jobs._published(spark, data_dir, jobs.DEFAULT_SHARDS),
+    "stream_live_counts": lambda spark, data_dir: ingest.load_outcomes(jobs._parsed_requests(spark, data_dir)).where("outcome = 'event'"),
 }
 
 
