@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.jsonvalues import with_envelope
 from ..functions.timestamps import utc_day, utc_minute, with_iso_timestamp
+from ..functions.values import computed_once
 from ..schemas import EVENT_BASE_COLUMNS, IDENTIFY_COLUMNS, PARTITION_COLUMNS, TIME_COLUMNS
 
 STRING_BASE_COLUMNS = tuple(c for c in EVENT_BASE_COLUMNS if c not in TIME_COLUMNS)
@@ -86,14 +87,12 @@ def custom_properties(data: Column) -> Column:
         entries,
         lambda e: F.struct(property_name(e["key"]).alias("name"), e["key"].alias("key"), e["value"].alias("value")),
     )
-    ordered = F.array_sort(named)
-    firsts = F.filter(
-        ordered,
-        lambda e, i: (i == 0) | (e["name"] != F.get(ordered, i - 1)["name"]),
-    )
-    return F.map_from_arrays(
-        F.transform(firsts, lambda e: e["name"]), F.transform(firsts, lambda e: e["value"])
-    )
+
+    def first_of_each(ordered: Column) -> Column:
+        firsts = F.filter(ordered, lambda e, i: (i == 0) | (e["name"] != F.get(ordered, i - 1)["name"]))
+        return F.transform(firsts, lambda e: F.struct(e["name"], e["value"]))
+
+    return F.map_from_entries(computed_once(F.sort_array(named), first_of_each))
 
 
 def conform_events(timed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
