@@ -668,8 +668,7 @@ def cluster_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the loaded events into a warehouse table and rewrite its closed days into few files."""
     wh = new_warehouse(spark, data_dir, "compact_days")
-    warehouse.ensure_tables(spark, wh, _catalog(spark, data_dir))
-    warehouse.load_table_rows(_events(spark, data_dir), wh, "events")
+    warehouse.take_over_events(_events(spark, data_dir), wh)
     return warehouse.compact_days(spark, wh)
 
 

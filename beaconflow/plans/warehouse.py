@@ -412,6 +412,19 @@ def compact_days(spark: SparkSession, wh: Warehouse, cutoff=None, target_rows_pe
         "rewritten", F.coalesce(F.col("day") < F.lit(cutoff).cast("date"), F.lit(False)))
 
 
+def take_over_events(rows: DataFrame, wh: Warehouse) -> None:
+    """Make the ``events`` table of a new warehouse from rows that were loaded elsewhere, in order of their batches.
+
+    There is one folder for each day. Folders for each day and batch serve
+    replays by the loader; for a long history of small batches they would take
+    a file for every few rows.
+    """
+    rows.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {quote(wh.database)} LOCATION '{wh.root}'")
+    with table_writes(rows.sparkSession):
+        rows.repartitionByRange("day", "batch_id", "event_time").write.partitionBy("day").format("parquet").option(
+            "path", wh.location("events")).saveAsTable(wh.table("events"))
+
+
 def load_table_rows(rows: DataFrame, wh: Warehouse, name: str = "events") -> None:
     """Append rows that already carry ``day`` and ``batch_id`` to a warehouse table."""
     spark = rows.sparkSession

@@ -144,3 +144,13 @@ def test_a_load_that_stops_after_writing_leaves_no_outdated_copy(spark, scratch_
     warehouse.compact_days(spark, wh)
     assert "new" in {user for _, user, _ in _users(spark, wh, "all_events")}
     assert "old" not in {user for _, user, _ in _users(spark, wh, "all_events")}
+
+
+def test_a_history_of_small_batches_takes_few_files(spark, scratch_dir):
+    wh = Warehouse("wh_history", os.path.join(scratch_dir, "wh"))
+    rows = _events(spark, [(f"2026-11-0{1 + i % 2}T10:00:{i % 60:02d}Z", f"u{i}", i) for i in range(300)])
+    warehouse.take_over_events(rows, wh)
+    assert len(spark.table(wh.table("events")).inputFiles()) <= 16
+    assert _users(spark, wh, "events") == sorted((str(r["day"]), r["user_id"], r["batch_id"]) for r in rows.collect())
+    assert {str(r["day"]): r["rewritten"] for r in warehouse.compact_days(spark, wh).collect()} == {"2026-11-01": True, "2026-11-02": False}
+    assert _users(spark, wh, warehouse.ALL_EVENTS) == _users(spark, wh, "events")
