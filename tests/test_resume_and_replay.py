@@ -7,11 +7,12 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from beaconflow.plans import loading, queries
 from beaconflow.plans.warehouse import Warehouse, ensure_tables
-from beaconflow.sources.tables import read_table
+from beaconflow.sources.tables import read_stream, read_table
 
 RUN = """
 import sys
@@ -68,3 +69,12 @@ def test_replaying_a_batch_from_other_records_leaves_only_those(spark, sf001, sc
 
 def test_input_folders_of_the_same_name_have_tables_of_their_own(spark):
     assert queries.job_warehouse(spark, "/a/land", "x") != queries.job_warehouse(spark, "/b/land", "x")
+
+
+@pytest.mark.parametrize("name", ["requests"])
+def test_small_files_share_a_micro_batch(spark, sf0001, scratch_dir, name):
+    rows, sizes = read_table(spark, sf0001, name), []
+    rows.repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    stream = read_stream(spark, scratch_dir, name).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    stream.option("checkpointLocation", f"{scratch_dir}/progress").trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [rows.count()]
