@@ -71,7 +71,7 @@ def test_input_folders_of_the_same_name_have_tables_of_their_own(spark):
     assert queries.job_warehouse(spark, "/a/land", "x") != queries.job_warehouse(spark, "/b/land", "x")
 
 
-@pytest.mark.parametrize("name", ["requests", "stream_records"])
+@pytest.mark.parametrize("name", ["requests", "stream_records", "client_actions"])
 def test_small_files_share_a_micro_batch(spark, sf0001, scratch_dir, name):
     rows, sizes = read_table(spark, sf0001, name), []
     rows.repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
