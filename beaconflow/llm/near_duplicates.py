@@ -12,9 +12,11 @@
 4. Inside each group full shingle sets are compared exactly. Links that hold
    give the final components.
 
-No task holds an unbounded list or group. The members of a large one are
-compared with a few of them first, and then only those not connected yet with
-all others. Only connecting edges leave a task, never all pairs.
+What grows with the corpus is joined by shuffles, never broadcast, so the
+driver's memory doesn't limit it. No task holds an unbounded list or group. The
+members of a large one are compared with a few of them first, and then only
+those not connected yet with all others. Only connecting edges leave a task,
+never all pairs.
 
 Results for odd rows: a null or empty text has no shingles and is linked with
 nothing; a text of fewer words than a shingle has one shingle of all its
@@ -106,7 +108,7 @@ def candidates(sets: DataFrame) -> DataFrame:
     posted = sets.select("id", F.posexplode("signature").alias("coordinate", "value"))
     shared = posted.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     entry = F.struct("n", "coordinate", "value")
-    listed = posted.join(shared, ["coordinate", "value"]).groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    listed = posted.join(shared.hint("shuffle_merge"), ["coordinate", "value"]).groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     # entries that one set alone has come first in the order by rarity, and match nothing
     listed = materialize(listed.where(F.size("entries") >= MATCHES), "entries")
     rarest = F.slice("entries", 1, F.size("entries") - MATCHES + 1)
@@ -127,7 +129,7 @@ def candidates(sets: DataFrame) -> DataFrame:
 def verified(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges that connect what exact links connect, inside candidate groups (``id``, ``component``)."""
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    members = groups.join(sizes, "component").select("id", F.col("component").alias("group"), "n")
+    members = groups.join(sizes.hint("shuffle_merge"), "component").select("id", F.col("component").alias("group"), "n")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
 
     def linker(rows: pa.Table) -> tuple[np.ndarray, Linked]:
@@ -171,9 +173,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = materialize(sets, "sets")
     groups = materialize(components(candidates(sets)), "candidates")
     linked = components(verified(groups, docs, size, percent))
-    of_set = sets.join(linked, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
+    of_set = sets.join(linked.hint("shuffle_merge"), "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     alone = sketches.where("set_key is null or doc_id is null").withColumn("component_id", F.col("doc_id"))
-    found = named.join(of_set, "set_key").unionByName(alone)
+    found = named.join(of_set.hint("shuffle_merge"), "set_key").unionByName(alone)
     return found.select("doc_id", "n_shingles", "component_id",
                         F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from beaconflow.llm import (
     bpe,
+    common,
     language,
     language_model,
     licenses,
@@ -26,6 +27,7 @@ from beaconflow.llm import (
     token_counts,
 )
 from beaconflow.llm.common import tokenizer_file
+from beaconflow.session import materialize
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score double, kept string"
 SYLLABLES = {"en": "the ing and er ly tion wh ou th st", "fr": "eau que é ment oi ou les ai ê re", "de": "sch ung ein ver der ü keit zu ß ge"}
@@ -275,6 +277,20 @@ def test_an_id_may_have_a_text_and_none(spark):
     assert sorted((r.doc_id, r.component_id) for r in found if r.n_shingles) == [(1, 1), (2, 1), (3, 3)]
 
 
+def test_tables_that_grow_with_the_corpus_are_never_broadcast(spark, docs, monkeypatch):
+    plans = []
+
+    def noted(df, label, keep=False):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label, keep)
+
+    monkeypatch.setattr(common, "FEW", 0)
+    monkeypatch.setattr(links, "materialize", noted)
+    monkeypatch.setattr(near_duplicates, "materialize", noted)
+    noted(near_duplicates.near_duplicates(docs.limit(300)), "found")
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_large_groups_of_near_copies_are_one_component(spark, monkeypatch):
     monkeypatch.setattr(links, "BLOCK", 150)
     words = [f"w{k}" for k in range(300)]
