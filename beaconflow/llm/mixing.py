@@ -172,7 +172,7 @@ def mix_sources(docs: DataFrame, share: float = 1.5) -> DataFrame:
     copies = choose_copies(sizes, source_targets(sizes, share)).where("copies > 0").select(
         *[F.col(k).alias(t) for k, t in zip((*key, "copies"), taken)])
     match = [sized[a].eqNullSafe(copies[b]) for a, b in zip(["doc_id", "source", size], taken)]
-    repeated = sized.join(copies, match).withColumn(taken[4], F.explode(F.sequence(F.lit(1), F.col(taken[3]).cast("int"))))
+    repeated = sized.join(copies.hint("shuffle_merge"), match).withColumn(taken[4], F.explode(F.sequence(F.lit(1), F.col(taken[3]).cast("int"))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

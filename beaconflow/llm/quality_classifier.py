@@ -148,7 +148,7 @@ def score_quality(df: DataFrame, model: QualityModel, text: str = "text", thresh
 def labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``features`` and ``quality`` of the documents that have a label; only statistics are shuffled."""
     rows = docs.select("doc_id", statistics_of(F.col("text")).alias("features"))
-    return rows.join(labels.select("doc_id", "quality"), "doc_id").select("features", "quality")
+    return rows.join(labels.select("doc_id", "quality").hint("shuffle_merge"), "doc_id").select("features", "quality")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconflow.llm import bpe, language, mixing, near_duplicates, quality_classifier
-from beaconflow.llm.common import documents, free_name, tokenizer_file
+from beaconflow.llm.common import documents, for_join, free_name, tokenizer_file
 from beaconflow.session import materialize, temporary_tables
 from beaconflow.sources.tables import read_table
 
@@ -49,8 +49,9 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumns({key: F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2(F.col("text"), 256))),
                               digest: F.xxhash64("text")})
     repeated = materialize(keyed.groupBy(key).agg(F.min(digest).alias(digest), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated")
-    if repeated.isEmpty():
+    if not (n := repeated.count()):
         return docs
+    repeated = for_join(repeated, n)
     once = keyed.join(repeated, key, "left_anti")
     return once.unionByName(keyed.join(repeated, [key, digest], "left_semi").dropDuplicates([key])).select(docs.columns)
 
@@ -58,7 +59,7 @@ def one_row_each(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies (five-word shingles, similarity from 0.8)."""
     found = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(found, docs["doc_id"].cast("bigint").eqNullSafe(found["kept_id"]), "left_semi")
+    kept = docs.join(found.hint("shuffle_merge"), docs["doc_id"].cast("bigint").eqNullSafe(found["kept_id"]), "left_semi")
     return one_row_each(kept)
 
 
