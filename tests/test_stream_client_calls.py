@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from beaconflow.operators.capture import capture_client_actions
 from beaconflow.schemas import CLIENT_ACTIONS_SCHEMA
-from beaconflow.streaming.client_calls import latest_client_calls, stream_client_calls
+from beaconflow.streaming.client_calls import FIELDS, ClientIds, latest_client_calls, stream_client_calls
 
 
 def calls(df) -> list:
@@ -38,3 +39,19 @@ def test_any_order_and_a_restart_give_the_calls_of_the_batch_job(spark, sf0001,
     assert calls(latest_client_calls(spark, output)) == calls(capture_client_actions(actions))
     state = [os.path.join(d, f) for d, _, files in os.walk(os.path.join(checkpoint, "state")) for f in files]
     assert any(f.endswith(".zip") for f in state)  # snapshots of a store on disk
+
+
+class Kept(dict):
+    """State in memory, in place of Spark's."""
+
+    getValue, updateValue = dict.get, dict.__setitem__
+
+
+def test_one_call_to_python_takes_all_clients_of_a_group():
+    processor = ClientIds()
+    processor.clients, processor.blocks = Kept(), Kept()
+    rows = pd.DataFrame([{**dict.fromkeys(FIELDS), "client_id": c, "seq": s, "start_user": f"u-{c}", "start_session": "s", "action": "load"}
+                         for s in (1, 2) for c in ("a", "b")])
+    [found] = processor.handleInputRows((7,), iter([rows[:3], rows[3:]]), None)
+    assert sorted(zip(found["client_id"], found["seq"], found["user_id"])) == [("a", 1, "u-a"), ("a", 2, "u-a"), ("b", 1, "u-b"), ("b", 2, "u-b")]
+    assert len(processor.blocks) == 2  # neighbouring actions are kept together
