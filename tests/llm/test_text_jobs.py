@@ -355,3 +355,9 @@ def test_word_model_sums_and_bit_model_prefers_prose(spark, docs, rows):
     by_id = {r.doc_id: r for r in found}
     rate = lambda i: -by_id[i].score / len(texts[i])
     assert rate(60) < 1.5 and rate(308) < 2.5
+
+
+def test_mixing_weights_learn_from_all_words(spark):
+    """Words made up for this test."""
+    words = spark.range(60_000).select(F.hex("id").cast("binary").alias("word"), F.lit(2).cast("bigint").alias("n"))
+    assert language_model.fit_bits(words, 120_000, 60_000).learned == 60_000
