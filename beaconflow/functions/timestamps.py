@@ -158,6 +158,15 @@ def iso_fields(text) -> Column:
     return F.when(s.rlike(_STRICT), F.split(F.regexp_replace(s, _FIELDS, template), r"\|"))
 
 
+# How trackers and servers write their clocks. Spark's own reader agrees with the rules below on such texts where it reads them at all.
+_USUAL = r"\A(?!0000)\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})\z"
+
+
+def usual_timestamp(text) -> Column:
+    """UTC timestamp of a clock written with date, time, seconds and offset; NULL for any other form or an impossible time."""
+    return F.when(_col(text).rlike(_USUAL), _col(text).try_cast("timestamp"))
+
+
 def with_iso_timestamp(df: DataFrame, text, out: str) -> DataFrame:
     """Add ``out``: ISO-8601 ``text`` read as a UTC timestamp, NULL when invalid.
 
@@ -169,10 +178,11 @@ def with_iso_timestamp(df: DataFrame, text, out: str) -> DataFrame:
     shapes after ``+`` or ``-``. ``Z`` stands for ``+00:00``; no offset means
     UTC. Dates and times must exist (no 30 February, no 24:00).
 
-    The regex fields, their integer values and the date's midnight are each
+    Only texts that :func:`usual_timestamp` leaves are split into fields, which
+    takes many times as long. The fields, their integer values and the date's midnight are each
     computed once for a row, also where a filter on ``out`` repeats its expression.
     """
     def read(parts: Column) -> Column:
         return computed_once(_numbers(parts), lambda nums: computed_once(_midnight(nums), lambda midnight: _assemble(parts, nums, midnight)))
 
-    return df.withColumn(out, computed_once(iso_fields(text), read))
+    return df.withColumn(out, F.coalesce(usual_timestamp(text), computed_once(iso_fields(text), read)))

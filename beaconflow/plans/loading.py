@@ -80,8 +80,9 @@ def load_requests(requests: DataFrame, wh: Warehouse, batch_id: int,
 
 
 def classify_record_batch(records: DataFrame) -> DataFrame:
-    """Distinct stream records with their decoded envelope and outcome (lazy)."""
-    return load.record_outcomes(load.decode_records(load.distinct_records(records)))
+    """Distinct stream records with their decoded envelope and outcome (lazy); only rejects keep their ``raw`` text."""
+    outcomes = load.record_outcomes(load.decode_records(load.distinct_records(records)))
+    return outcomes.withColumn("raw", F.when(F.col("target") == "rejects", F.col("raw")))
 
 
 def write_record_batch(staged: DataFrame, wh: Warehouse, batch_id: int) -> dict:

@@ -153,6 +153,15 @@ def test_timestamp_grammar_edge_cases(spark):
         assert got[t] == python_iso(t), t
 
 
+def test_usual_clocks_are_read_without_splitting_them_into_fields(spark):
+    from beaconflow.functions.timestamps import usual_timestamp
+
+    usual = ["2026-11-05T10:15:00Z", "2026-11-05T10:15:00.123Z", "2024-02-29T23:59:59.999999+05:30", "2026-11-05T00:00:00.5-11:00"]
+    others = ["2026-11-05T24:00:00Z", "2023-02-29T10:15:00Z", "0000-01-01T00:00:00Z", "2026-11-05T10:15:00", "2026-11-05T10:15:00Z\n", "2026-11-05", None]
+    df = spark.createDataFrame([(t,) for t in usual + others], "t string")
+    assert [r["p"] for r in df.select(usual_timestamp("t").alias("p")).collect()] == [python_iso(t) for t in usual] + [None] * len(others)
+
+
 def python_decode(data):
     try:
         raw = base64.b64decode(data)
