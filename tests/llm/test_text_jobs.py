@@ -10,10 +10,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from beaconflow.llm import (
+    bit_mixing,
     bpe,
     common,
     language,
@@ -357,6 +359,23 @@ def test_word_model_sums_and_bit_model_prefers_prose(spark, docs, rows):
     assert rate(60) < 1.5 and rate(308) < 2.5
 
 
+def test_texts_of_a_block_are_split_into_words_together():
+    texts = [" The\x0bcat\x1csat  THE\n", None, "", "É cat\x85", "cat"]
+    words, word, text = language_model.tokens(pa.array(texts, pa.string()))
+    found = [Counter() for _ in texts]
+    for w, t in zip(word, text):
+        found[t][words[int(w)].as_py()] += 1
+    assert found == [Counter([*(t or "").encode().translate(language_model.LOWER).split(), b""]) for t in texts]
+
+
+def test_words_that_begin_alike_keep_their_own_scores():
+    """Words made up for this test; two are longer than places are told apart."""
+    words = [b"cat", b"cats", b"cat", b"", b"x" * 300 + b"ab", b"x" * 300 + b"ba"]
+    model = bit_mixing.BitModel.untrained(bit_mixing.count(words, np.arange(1, 7)))
+    together = model.log10(words)
+    assert list(together) == pytest.approx([model.log10([w])[0] for w in words]) and together[4] != together[5]
+
+
 def test_mixing_weights_learn_from_all_words(spark):
     """Words made up for this test."""
     words = spark.range(60_000).select(F.hex("id").cast("binary").alias("word"), F.lit(2).cast("bigint").alias("n"))
