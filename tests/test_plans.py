@@ -61,5 +61,6 @@ FILTERED = {
 @pytest.mark.parametrize("name", FILTERED)
 def test_filters_do_not_repeat_the_parsing(spark, name):
     plan = FILTERED[name](spark, str(data_root() / "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(") == 1
+    parser = "_envelope_udf(" if name in ("conform_events", "arrival_lag", "conform_identifies") else "from_json("
+    assert plan.count(parser) == 1
     assert plan.count("regexp_replace(") <= 12  # two for each reading of a clock
